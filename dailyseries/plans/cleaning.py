@@ -87,11 +87,12 @@ def rejected_quotes(
     return judged.filter(F.col(REASON).isNotNull()).select(*raw.columns, REASON)
 
 
-def to_clean_quotes(accepted: DataFrame, position: str = "source_pos") -> DataFrame:
+def to_clean_quotes(
+    accepted: DataFrame, position: str = "source_pos", keep: Sequence[str] = ()
+) -> DataFrame:
     """Parse and rename accepted records into clean quote columns.
 
-    Columns other than the record fields (such as ``symbol``) are kept after
-    the clean columns when they are not clean columns themselves.
+    Columns named in ``keep`` are carried after the clean columns.
     """
     date = day_first_date("Ngay")
     value, percent = change_parts("ThayDoi")
@@ -106,7 +107,9 @@ def to_clean_quotes(accepted: DataFrame, position: str = "source_pos") -> DataFr
     for raw_name, name in CLEAN_NAMES.items():
         if name not in clean:
             clean[name] = _parsed(raw_name)
-    return accepted.select(*[clean[f.name].cast(f.dataType).alias(f.name) for f in CLEAN_QUOTE.fields])
+    return accepted.select(
+        *[clean[f.name].cast(f.dataType).alias(f.name) for f in CLEAN_QUOTE.fields], *keep
+    )
 
 
 def clean_quotes(
