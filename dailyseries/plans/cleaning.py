@@ -57,13 +57,23 @@ def _parsed(field: str):
 
 
 def with_reject_reason(
-    raw: DataFrame, keys: Sequence[str] = ("symbol",), position: str = "source_pos"
+    raw: DataFrame,
+    keys: Sequence[str] = ("symbol",),
+    position: str = "source_pos",
+    seen: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``reject_reason``: the first rule the record fails, NULL if it passes.
 
     ``position`` orders records within the series and must be unique.
+    ``seen`` holds ``(keys..., Ngay)`` day texts met in earlier input, such as
+    earlier batches of a stream; a record with such a day text is a duplicate.
     """
     flagged = flag_first_per_key(raw, [*keys, "Ngay"], position)
+    if seen is not None:
+        earlier = seen.select(*keys, "Ngay").withColumn("_seen", F.lit(False))
+        flagged = flagged.join(earlier, [*keys, "Ngay"], "left").withColumn(
+            FIRST_FLAG, F.when(F.col("_seen").isNotNull(), F.lit(False)).otherwise(F.col(FIRST_FLAG))
+        ).drop("_seen")
     measures = DECIMAL_FIELDS + INTEGER_FIELDS
     any_missing = reduce(lambda a, b: a | b, [_parsed(f).isNull() for f in measures])
     any_negative = reduce(lambda a, b: a | b, [_parsed(f) < 0 for f in measures])
