@@ -32,6 +32,7 @@ from dailyseries.functions import (
     integer_number,
 )
 from dailyseries.operators.dedup import FIRST_FLAG, first_per_key, flag_first_per_key
+from dailyseries.plans.duckdb_sql import day_first, integer, num
 from dailyseries.sources.tables import (
     CLEAN_NAMES,
     CLEAN_QUOTE,
@@ -51,6 +52,44 @@ REJECT_REASONS = [
 ]
 REASON = "reject_reason"
 
+# Reference SQL (DuckDB) for the quarantine, the clean table and the counts.
+_NUM = {f: (integer(f) if f in INTEGER_FIELDS else num(f)) for f in DECIMAL_FIELDS + INTEGER_FIELDS}
+_ANY_MISSING = " OR ".join(f"{e} IS NULL" for e in _NUM.values())
+_ANY_NEGATIVE = " OR ".join(f"{e} < 0" for e in _NUM.values())
+_JUDGED_SQL = f"""
+SELECT *, CASE
+    WHEN Ngay IS NOT NULL AND row_number() OVER (PARTITION BY symbol, Ngay ORDER BY source_pos) > 1 THEN 'duplicate_date'
+    WHEN {day_first('Ngay')} IS NULL THEN 'invalid_date'
+    WHEN {_ANY_MISSING} THEN 'invalid_number'
+    WHEN {_ANY_NEGATIVE} THEN 'negative_value'
+    WHEN {_NUM['GiaCaoNhat']} < {_NUM['GiaThapNhat']} THEN 'high_below_low'
+    WHEN {_NUM['GiaDongCua']} < {_NUM['GiaThapNhat']} OR {_NUM['GiaDongCua']} > {_NUM['GiaCaoNhat']} THEN 'close_out_of_range'
+  END AS reject_reason
+FROM quotes_raw"""
+_CHANGE_RE = r"^([+-]?\d+(?:\.\d+)?)\(([+-]?\d+(?:\.\d+)?) %\)"
+
+REJECTED_QUOTES_SQL = f"SELECT * FROM ({_JUDGED_SQL}) WHERE reject_reason IS NOT NULL"
+
+REJECT_COUNTS_SQL = f"""
+SELECT symbol, reject_reason, count(*) AS rows
+FROM ({_JUDGED_SQL}) WHERE reject_reason IS NOT NULL GROUP BY 1, 2"""
+
+CLEAN_QUOTES_SQL = f"""
+SELECT strftime({day_first('Ngay')}, '%Y-%m-%d') || '_' || CAST(source_pos AS VARCHAR) AS id, symbol,
+       {day_first('Ngay')} AS date, {_NUM['GiaDongCua']} AS close_price, {_NUM['GiaDieuChinh']} AS adjusted_price,
+       ThayDoi AS change,
+       CASE WHEN regexp_matches(ThayDoi, '{_CHANGE_RE}') THEN CAST(regexp_extract(ThayDoi, '{_CHANGE_RE}', 1) AS DOUBLE) ELSE 0.0 END AS change_value,
+       CASE WHEN regexp_matches(ThayDoi, '{_CHANGE_RE}') THEN CAST(regexp_extract(ThayDoi, '{_CHANGE_RE}', 2) AS DOUBLE) ELSE 0.0 END AS change_percent,
+       {_NUM['KhoiLuongKhopLenh']} AS matched_volume, {_NUM['GiaTriKhopLenh']} AS matched_value,
+       {_NUM['KLThoaThuan']} AS agreed_volume, {_NUM['GtThoaThuan']} AS agreed_value,
+       {_NUM['GiaMoCua']} AS open_price, {_NUM['GiaCaoNhat']} AS high_price, {_NUM['GiaThapNhat']} AS low_price
+FROM ({_JUDGED_SQL}) WHERE reject_reason IS NULL"""
+
+FIRST_RECORD_PER_DAY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, Ngay ORDER BY source_pos) AS rn FROM quotes_raw)
+WHERE Ngay IS NULL OR rn = 1"""
+
 
 def _parsed(field: str):
     return integer_number(field) if field in INTEGER_FIELDS else decimal_number(field)

@@ -96,6 +96,10 @@ def run_sql(spark: SparkSession, df: DataFrame, query: str, view: str = "t") ->
 # Jobs over a data folder.
 
 MISSING_TABLE = "missing_table"
+# Reference SQL (DuckDB): row counts of the landed and stored tables.
+ROW_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, count(*) AS row_count FROM {n}" for n in TABLE_NAMES
+)
 # Example query for the SQL page: landed rows and distinct day texts per symbol.
 EXAMPLE_SQL = (
     "SELECT symbol, count(*) AS rows, count(DISTINCT Ngay) AS day_texts "

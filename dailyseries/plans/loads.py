@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dailyseries.functions import decimal_number, integer_number, iso_date
 from dailyseries.operators.dedup import latest_per_key
 from dailyseries.operators.upsert import last_row_per_key, upsert
+from dailyseries.plans.duckdb_sql import integer, iso_day, num
 from dailyseries.sources.tables import QUOTES_STORE, STORE_MEASURES, read_table
 
 # The measures converted to numbers: every store measure but the change text.
@@ -24,6 +25,36 @@ NUMERIC_MEASURES = [m for m in STORE_MEASURES if m != "change"]
 INTEGER_MEASURES = ["matched_volume", "agreed_volume"]
 SKIP_REASON = "skip_reason"
 
+# Reference SQL (DuckDB) for the conversion, the upsert and the current view.
+def _converted_sql(m: str) -> str:
+    parse = integer(m) if m in INTEGER_MEASURES else num(m)
+    zero = "CAST(0 AS BIGINT)" if m in INTEGER_MEASURES else "0.0"
+    return f"(CASE WHEN {m} IS NULL OR {m} = '' THEN {zero} ELSE {parse} END)"
+
+
+_CONVERTED = ", ".join(
+    f"{_converted_sql(m) if m in NUMERIC_MEASURES else m} AS {m}" for m in STORE_MEASURES
+)
+_TYPED_SQL = f"""
+SELECT batch_id, line_no, id, symbol, {iso_day('date')} AS date, {_CONVERTED}, loaded_at FROM quote_loads"""
+_ACCEPTED_SQL = f"""
+SELECT * FROM ({_TYPED_SQL})
+WHERE id IS NOT NULL AND date IS NOT NULL AND {" AND ".join(f"{m} IS NOT NULL" for m in NUMERIC_MEASURES)}"""
+
+COERCE_QUOTE_LOADS_SQL = f"SELECT * EXCLUDE (loaded_at) FROM ({_ACCEPTED_SQL})"
+
+LOAD_QUOTE_BATCHES_SQL = f"""
+WITH w AS (SELECT * EXCLUDE (batch_id, line_no, rn) FROM (
+             SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_id DESC, line_no DESC) AS rn
+             FROM ({_ACCEPTED_SQL})) WHERE rn = 1)
+SELECT * FROM quotes_store WHERE id NOT IN (SELECT id FROM w)
+UNION ALL SELECT * FROM w"""
+
+LATEST_STORED_QUOTE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC, id DESC) AS rn FROM quotes_store)
+WHERE rn = 1"""
+
 
 def _converted(name: str) -> Column:
     text = F.col(name)

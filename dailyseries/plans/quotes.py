@@ -28,10 +28,78 @@ from dailyseries.operators import (
     pair_extremes,
     rows_at_value,
 )
+from dailyseries.plans.duckdb_sql import day_first, num, pyround
+from dailyseries.plans.duckdb_sql import exact_mean as sql_mean
+from dailyseries.plans.duckdb_sql import exact_sum as sql_sum
 from dailyseries.sources.tables import read_table
 
 WEEK_YEARS = ("calendar", "iso")
 
+# Reference SQL (DuckDB) for the reports below.
+_PRICES = f"""SELECT symbol, {day_first('Ngay')} AS date, {num('GiaDongCua')} AS close FROM quotes_raw"""
+_MOVE_NUMBER = r"CASE WHEN regexp_matches(ThayDoi, '^\s*[-+]?\d*\.?\d+') THEN TRY_CAST(regexp_extract(ThayDoi, '^\s*([-+]?\d*\.?\d+)', 1) AS DOUBLE) END"
+_MOVE = f"CASE WHEN ({_MOVE_NUMBER}) > 0 THEN 'up' WHEN ({_MOVE_NUMBER}) < 0 THEN 'down' WHEN ({_MOVE_NUMBER}) = 0 THEN 'flat' END"
+_CHANGE_RE = r"^([+-]?\d+(?:\.\d+)?)\(([+-]?\d+(?:\.\d+)?) %\)"
+
+MONTHLY_AVG_CLOSE_SQL = f"""
+SELECT symbol, CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month,
+       {pyround(sql_mean('close'), 4)} AS avg_close
+FROM ({_PRICES}) WHERE date IS NOT NULL AND close IS NOT NULL
+GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""
+
+YEARLY_CLOSE_EXTREMES_SQL = f"""
+SELECT symbol, CAST(year(date) AS INT) AS year,
+       {pyround('max(close)', 4)} AS max_close, {pyround('min(close)', 4)} AS min_close
+FROM ({_PRICES}) WHERE date IS NOT NULL AND close IS NOT NULL
+GROUP BY 1, 2 ORDER BY 1, 2"""
+
+YEARLY_CLOSE_EXTREME_DATES_SQL = f"""
+WITH d AS (SELECT DISTINCT symbol, CAST(year(date) AS INT) AS year, date, close
+           FROM ({_PRICES}) WHERE date IS NOT NULL AND close IS NOT NULL),
+     e AS (SELECT symbol, year, max(close) AS hi, min(close) AS lo FROM d GROUP BY 1, 2)
+SELECT h.symbol, h.year, h.date AS max_date, h.close AS max_close, l.date AS min_date, l.close AS min_close
+FROM e JOIN d h ON h.symbol = e.symbol AND h.year = e.year AND h.close = e.hi
+       JOIN d l ON l.symbol = e.symbol AND l.year = e.year AND l.close = e.lo
+ORDER BY 1, 2, 3, 5"""
+
+DAILY_MOVE_LABELS_SQL = f"SELECT source_pos, symbol, ThayDoi, {_MOVE} AS move FROM quotes_raw"
+
+MOVE_SHARE_SQL = f"""
+WITH m AS (SELECT symbol, {_MOVE} AS move FROM quotes_raw),
+     c AS (SELECT symbol, move, count(*) AS n FROM m WHERE move IS NOT NULL GROUP BY 1, 2)
+SELECT symbol, move, {pyround('n * 100.0 / sum(n) OVER (PARTITION BY symbol)', 2)} AS percent FROM c"""
+
+PARSE_CHANGE_TEXT_SQL = f"""
+SELECT source_pos, symbol, ThayDoi,
+       CASE WHEN regexp_matches(ThayDoi, '{_CHANGE_RE}') THEN CAST(regexp_extract(ThayDoi, '{_CHANGE_RE}', 1) AS DOUBLE) ELSE 0.0 END AS change_value,
+       CASE WHEN regexp_matches(ThayDoi, '{_CHANGE_RE}') THEN CAST(regexp_extract(ThayDoi, '{_CHANGE_RE}', 2) AS DOUBLE) ELSE 0.0 END AS change_percent
+FROM quotes_raw"""
+
+
+def _weekly_volume_sql(year: str) -> str:
+    d = day_first("Ngay")
+    return f"""
+SELECT symbol, CAST({year.format(d=d)} AS INT) AS year, CAST(weekofyear({d}) AS INT) AS week,
+       {sql_sum(num('KhoiLuongKhopLenh') + ' + ' + num('KLThoaThuan'))} AS total_volume
+FROM quotes_raw GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""
+
+
+WEEKLY_VOLUME_SQL = _weekly_volume_sql("year({d})")
+WEEKLY_VOLUME_ISO_YEAR_SQL = _weekly_volume_sql("isoyear({d})")
+
+SYMBOL_ROW_SHARE_SQL = f"""
+SELECT symbol, count(*) AS rows,
+       {pyround('count(*) * 100.0 / (SELECT count(*) FROM quotes_raw)', 2)} AS percent
+FROM quotes_raw GROUP BY symbol"""
+
+PREPARE_QUOTES_SQL = f"""
+SELECT source_pos, symbol, Ngay, {day_first('Ngay')} AS date,
+       CAST(year({day_first('Ngay')}) AS INT) AS year, CAST(month({day_first('Ngay')}) AS INT) AS month,
+       CAST(weekofyear({day_first('Ngay')}) AS INT) AS week,
+       {num('GiaDongCua')} AS close_price, {num('KhoiLuongKhopLenh')} AS matched_volume,
+       {num('KLThoaThuan')} AS agreed_volume
+FROM quotes_raw"""
+
 
 def prices_by_day(raw: DataFrame) -> DataFrame:
     """``symbol, date, close`` for records with a real day and a numeric close."""

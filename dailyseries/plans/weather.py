@@ -30,12 +30,108 @@ from dailyseries.operators import (
     rows_at_value,
 )
 from dailyseries.operators.sums import DECIMAL_TYPE
+from dailyseries.plans.duckdb_sql import as_decimal, iso_day, nan_null, pyround
+from dailyseries.plans.duckdb_sql import exact_mean as sql_mean
+from dailyseries.plans.duckdb_sql import exact_sum as sql_sum
 from dailyseries.plans.quotes import WEEK_YEARS, search_by_text
 from dailyseries.sources.tables import WEATHER_MEASURES, WEATHER_UNUSED, read_table
 
 # Range the weather fetch selects, inclusive.
 FETCH_START, FETCH_END = "2010-01-01", "2025-10-15"
 
+# Reference SQL (DuckDB) for the weather reports.
+_N = {m: nan_null(m) for m in WEATHER_MEASURES}
+CLEAN_WEATHER_SQL = f"""
+SELECT station, time,
+  coalesce({_N['tavg']}, CASE WHEN {_N['tmin']} IS NOT NULL AND {_N['tmax']} IS NOT NULL THEN {pyround(f"({_N['tmin']} + {_N['tmax']}) / 2", 1)} END) AS tavg,
+  coalesce({_N['tmin']}, CASE WHEN {_N['tavg']} IS NOT NULL AND {_N['tmax']} IS NOT NULL THEN {pyround(f"{_N['tavg']} * 2 - {_N['tmax']}", 1)} END) AS tmin,
+  coalesce({_N['tmax']}, CASE WHEN {_N['tavg']} IS NOT NULL AND {_N['tmin']} IS NOT NULL THEN {pyround(f"{_N['tavg']} * 2 - {_N['tmin']}", 1)} END) AS tmax,
+  coalesce({_N['prcp']}, 0.0) AS prcp, coalesce({_N['wspd']}, 0.0) AS wspd
+FROM weather_raw"""
+_CLEAN = f"({CLEAN_WEATHER_SQL})"
+_RAIN = "CASE WHEN {p} = 0 THEN 'No rain' WHEN {p} < 10 THEN 'Light' WHEN {p} < 50 THEN 'Moderate' WHEN {p} >= 50 THEN 'Heavy' END"
+
+DAILY_RAIN_CLASS_SQL = f"""
+SELECT station, time, {_N['prcp']} AS prcp, {_RAIN.format(p=_N['prcp'])} AS rain_class FROM weather_raw"""
+
+MONTHLY_TEMPERATURE_SQL = f"""
+SELECT station, CAST(year({iso_day('time')}) AS INT) AS year, CAST(month({iso_day('time')}) AS INT) AS month,
+       {pyround(sql_mean('tavg'), 2)} AS avg_tavg, {pyround(sql_mean('tmax'), 2)} AS avg_tmax,
+       {pyround(sql_mean('tmin'), 2)} AS avg_tmin
+FROM {_CLEAN} WHERE tavg IS NOT NULL AND tmax IS NOT NULL AND tmin IS NOT NULL
+GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""
+
+RAIN_SHARE_SQL = f"""
+WITH c AS (SELECT station, {_RAIN.format(p='prcp')} AS rain_class, count(*) AS days FROM {_CLEAN} GROUP BY 1, 2)
+SELECT station, rain_class, days, {pyround('days * 100.0 / sum(days) OVER (PARTITION BY station)', 2)} AS percent
+FROM c WHERE rain_class IS NOT NULL"""
+
+
+def _weekly_rainfall_sql(year: str) -> str:
+    d = iso_day("time")
+    return f"""
+SELECT station, CAST({year.format(d=d)} AS INT) AS year, CAST(weekofyear({d}) AS INT) AS week,
+       {sql_sum('prcp')} AS sum_prcp
+FROM {_CLEAN} GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""
+
+
+WEEKLY_RAINFALL_SQL = _weekly_rainfall_sql("year({d})")
+WEEKLY_RAINFALL_ISO_YEAR_SQL = _weekly_rainfall_sql("isoyear({d})")
+
+YEARLY_TEMPERATURE_EXTREMES_SQL = f"""
+SELECT station, CAST(year({iso_day('time')}) AS INT) AS year, max(tmax) AS max_tmax, min(tmin) AS min_tmin
+FROM {_CLEAN} GROUP BY 1, 2"""
+
+YEARLY_TEMPERATURE_EXTREME_DATES_SQL = f"""
+WITH d AS (SELECT station, {iso_day('time')} AS date, CAST(year({iso_day('time')}) AS INT) AS year, tmax, tmin FROM {_CLEAN}),
+     e AS (SELECT station, year, max(tmax) AS hot, min(tmin) AS cold FROM d WHERE year IS NOT NULL GROUP BY 1, 2)
+SELECT e.station, e.year, h.date AS hot_date, h.tmax, c.date AS cold_date, c.tmin
+FROM e JOIN d h ON h.station = e.station AND h.year = e.year AND h.tmax = e.hot
+       JOIN d c ON c.station = e.station AND c.year = e.year AND c.tmin = e.cold
+ORDER BY 1, 2, 3, 5"""
+
+MONTHLY_CLIMATOLOGY_SQL = f"""
+SELECT station, CAST(month({iso_day('time', True)}) AS INT) AS month, {sql_mean('tavg')} AS avg_tavg,
+       {sql_sum('prcp')} AS total_prcp, {sql_mean('wspd')} AS avg_wspd
+FROM {_CLEAN} WHERE {iso_day('time', True)} IS NOT NULL GROUP BY 1, 2"""
+
+QUARTERLY_RAIN_SHARE_SQL = f"""
+WITH q AS (SELECT station, CAST(quarter({iso_day('time', True)}) AS INT) AS quarter,
+                  sum({as_decimal('prcp')}) AS dec
+           FROM {_CLEAN} WHERE {iso_day('time', True)} IS NOT NULL GROUP BY 1, 2)
+SELECT station, quarter, CAST(CAST(dec AS VARCHAR) AS DOUBLE) AS total_prcp,
+       CASE WHEN sum(dec) OVER (PARTITION BY station) <> 0 THEN
+         {pyround("CAST(CAST(dec AS VARCHAR) AS DOUBLE) * 100.0 / CAST(CAST(sum(dec) OVER (PARTITION BY station) AS VARCHAR) AS DOUBLE)", 1)} END AS percent
+FROM q"""
+
+TEMPERATURE_BAND_SQL = f"""
+SELECT station, {iso_day('time', True)} AS date, tmin, tavg, tmax
+FROM {_CLEAN} WHERE {iso_day('time', True)} IS NOT NULL ORDER BY 1, 2"""
+
+TEMPERATURE_RAIN_PAIRS_SQL = f"""
+SELECT station, {iso_day('time', True)} AS date, tavg, prcp
+FROM {_CLEAN} WHERE {iso_day('time', True)} IS NOT NULL AND tavg IS NOT NULL AND prcp IS NOT NULL"""
+
+PREPARE_WEATHER_SQL = f"""
+SELECT station, time, {iso_day('time')} AS date, CAST(year({iso_day('time')}) AS INT) AS year,
+       CAST(month({iso_day('time')}) AS INT) AS month, CAST(weekofyear({iso_day('time')}) AS INT) AS week,
+       {_N['tavg']} AS tavg, {_N['tmin']} AS tmin, {_N['tmax']} AS tmax, {_N['prcp']} AS prcp, {_N['wspd']} AS wspd
+FROM weather_raw"""
+
+WEATHER_BY_STATION_LIST_SQL = f"""
+SELECT * FROM weather_raw
+WHERE station IN (SELECT station FROM stations WHERE country = 'VN')
+  AND {iso_day('time')} BETWEEN DATE '{FETCH_START}' AND DATE '{FETCH_END}'"""
+
+WEATHER_LATEST_REVISION_SQL = f"""
+SELECT station, date, time, tavg, tmin, tmax, prcp, wspd, snow, wdir, wpgt, tsun, pres, fetched_at FROM (
+  SELECT *, {iso_day('time', True)} AS date, row_number() OVER (
+    PARTITION BY station, {iso_day('time', True)}
+    ORDER BY fetched_at DESC, time DESC,
+      {", ".join(nan_null(m) + " DESC NULLS LAST" for m in WEATHER_MEASURES + WEATHER_UNUSED)}) AS rn
+  FROM weather_raw WHERE {iso_day('time', True)} IS NOT NULL)
+WHERE rn = 1"""
+
 
 def _filled(c: str) -> Column:
     return F.col(c).isNotNull()
