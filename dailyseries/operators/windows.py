@@ -20,15 +20,24 @@ def trailing_mean(
 ) -> DataFrame:
     """Mean of ``value`` over the row and the ``n - 1`` rows before it.
 
-    NULL until the frame holds ``n`` rows. The sum is taken as DECIMAL, so the
-    mean is the double nearest to the exact mean. One daily series has at most
-    a few rows per calendar day, so a partition of the window is bounded by the
-    length of the calendar, not by the size of the data.
+    NULL until the frame holds ``n`` rows. The sum over the frame is the
+    difference of two running DECIMAL sums, which is exact and costs one pass
+    whatever ``n`` is (a sliding frame re-adds every row of the frame for each
+    output row). The mean is the double nearest to the exact mean. One daily
+    series has at most a few rows per calendar day, so a partition of the
+    window is bounded by the length of the calendar, not by the size of the
+    data.
     """
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1 - n, 0)
-    rows = F.count(F.lit(1)).over(w)
-    dec = F.col(value).cast(DECIMAL_TYPE)
-    mean = F.try_divide(F.sum(dec).over(w), F.lit(n))
-    return df.withColumn(
-        name, F.when(rows == n, mean.cast("string").cast("double"))
-    )
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    running = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    dec = F.coalesce(F.col(value).cast(DECIMAL_TYPE), F.lit(0).cast(DECIMAL_TYPE))
+    cum = F.sum(dec).over(running)
+    rows = F.row_number().over(ordered)
+    nulls = F.sum(F.col(value).isNull().cast("int")).over(running)
+    df = df.withColumn("_cum", cum).withColumn("_rows", rows).withColumn("_nulls", nulls)
+    before = F.coalesce(F.lag("_cum", n).over(ordered), F.lit(0).cast(DECIMAL_TYPE))
+    nulls_before = F.coalesce(F.lag("_nulls", n).over(ordered), F.lit(0))
+    window_sum = F.col("_cum") - before
+    full = (F.col("_rows") >= n) & ((F.col("_nulls") - nulls_before) == 0)
+    mean = F.try_divide(window_sum, F.lit(n)).cast("string").cast("double")
+    return df.withColumn(name, F.when(full, mean)).drop("_cum", "_rows", "_nulls")

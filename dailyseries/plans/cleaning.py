@@ -95,6 +95,22 @@ def _parsed(field: str):
     return integer_number(field) if field in INTEGER_FIELDS else decimal_number(field)
 
 
+_PARSED = "_v_"
+
+
+def _parsed_col(field: str):
+    return F.col(_PARSED + field)
+
+
+def with_parsed_fields(raw: DataFrame) -> DataFrame:
+    """Add each measure parsed once (``_v_<field>``) and the parsed day (``_v_date``)."""
+    return raw.select(
+        "*",
+        day_first_date("Ngay").alias(_PARSED + "date"),
+        *[_parsed(f).alias(_PARSED + f) for f in DECIMAL_FIELDS + INTEGER_FIELDS],
+    )
+
+
 def with_reject_reason(
     raw: DataFrame,
     keys: Sequence[str] = ("symbol",),
@@ -106,26 +122,31 @@ def with_reject_reason(
     ``position`` orders records within the series and must be unique.
     ``seen`` holds ``(keys..., Ngay)`` day texts met in earlier input, such as
     earlier batches of a stream; a record with such a day text is a duplicate.
+    The parsed fields (``_v_*``) are kept for :func:`to_clean_quotes`. They
+    are computed before the shuffle of the deduplication join, so later
+    filters on the reason refer to stored values instead of repeating the
+    parsing.
     """
-    flagged = flag_first_per_key(raw, [*keys, "Ngay"], position)
+    flagged = flag_first_per_key(with_parsed_fields(raw), [*keys, "Ngay"], position)
     if seen is not None:
         earlier = seen.select(*keys, "Ngay").withColumn("_seen", F.lit(False))
         flagged = flagged.join(earlier, [*keys, "Ngay"], "left").withColumn(
             FIRST_FLAG, F.when(F.col("_seen").isNotNull(), F.lit(False)).otherwise(F.col(FIRST_FLAG))
         ).drop("_seen")
+    parsed = flagged
     measures = DECIMAL_FIELDS + INTEGER_FIELDS
-    any_missing = reduce(lambda a, b: a | b, [_parsed(f).isNull() for f in measures])
-    any_negative = reduce(lambda a, b: a | b, [_parsed(f) < 0 for f in measures])
-    close, high, low = _parsed("GiaDongCua"), _parsed("GiaCaoNhat"), _parsed("GiaThapNhat")
+    any_missing = reduce(lambda a, b: a | b, [_parsed_col(f).isNull() for f in measures])
+    any_negative = reduce(lambda a, b: a | b, [_parsed_col(f) < 0 for f in measures])
+    close, high, low = _parsed_col("GiaDongCua"), _parsed_col("GiaCaoNhat"), _parsed_col("GiaThapNhat")
     reason = (
         F.when(F.col(FIRST_FLAG) == F.lit(False), F.lit("duplicate_date"))
-        .when(day_first_date("Ngay").isNull(), F.lit("invalid_date"))
+        .when(_parsed_col("date").isNull(), F.lit("invalid_date"))
         .when(any_missing, F.lit("invalid_number"))
         .when(any_negative, F.lit("negative_value"))
         .when(high < low, F.lit("high_below_low"))
         .when((close < low) | (close > high), F.lit("close_out_of_range"))
     )
-    return flagged.withColumn(REASON, reason).drop(FIRST_FLAG)
+    return parsed.withColumn(REASON, reason).drop(FIRST_FLAG)
 
 
 def rejected_quotes(
@@ -141,9 +162,12 @@ def to_clean_quotes(
 ) -> DataFrame:
     """Parse and rename accepted records into clean quote columns.
 
-    Columns named in ``keep`` are carried after the clean columns.
+    Columns named in ``keep`` are carried after the clean columns. Fields
+    already parsed by :func:`with_reject_reason` are reused.
     """
-    date = day_first_date("Ngay")
+    if _PARSED + "date" not in accepted.columns:
+        accepted = with_parsed_fields(accepted)
+    date = _parsed_col("date")
     value, percent = change_parts("ThayDoi")
     clean = {
         "id": F.concat(F.date_format(date, "yyyy-MM-dd"), F.lit("_"), F.col(position).cast("string")),
@@ -155,7 +179,7 @@ def to_clean_quotes(
     }
     for raw_name, name in CLEAN_NAMES.items():
         if name not in clean:
-            clean[name] = _parsed(raw_name)
+            clean[name] = _parsed_col(raw_name)
     return accepted.select(
         *[clean[f.name].cast(f.dataType).alias(f.name) for f in CLEAN_QUOTE.fields], *keep
     )

@@ -138,6 +138,22 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer partitions than the cluster has cores.
+
+    A table landed as one large Parquet row group is read by a single task,
+    which then parses every row alone. Below the default parallelism the rows
+    are dealt round-robin over all cores; an input already split into at least
+    that many partitions, as any large table is, is returned unchanged, so
+    this adds no shuffle at scale. Filters and column pruning still reach the
+    scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the landed or stored tables with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
