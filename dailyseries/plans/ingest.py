@@ -118,7 +118,8 @@ def clean_crawls(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
     Each crawl is cleaned as its own input, ``record_pos`` in place of the
     landing position, so ids are ``<yyyy-MM-dd>_<record_pos>``.
     """
-    keyed = flat.withColumn("_key", F.concat_ws("#", F.col("crawl_id").cast("string"), F.col("record_pos").cast("string")))
+    # (crawl_id, record_pos) is unique; as a struct it orders numerically.
+    keyed = flat.withColumn("_key", F.struct("crawl_id", "record_pos"))
     judged = with_reject_reason(keyed, ["crawl_id"], "_key")
     accepted = judged.filter(F.col(REASON).isNull())
     clean = to_clean_quotes(accepted, "record_pos", keep=["crawl_id", "record_pos", "fetched_at"])

@@ -11,7 +11,7 @@ from dailyseries.functions import change_parts, day_first_date, decimal_number,
 from dailyseries.operators import pairwise_correlation, upsert, last_row_per_key
 from dailyseries.plans.charts import moving_averages
 from dailyseries.plans.cleaning import clean_quotes, rejected_quotes
-from dailyseries.plans.ingest import crawl_completeness, flatten_pages
+from dailyseries.plans.ingest import clean_crawls, crawl_completeness, flatten_pages
 from dailyseries.plans.quotes import weekly_volume, yearly_close_extreme_dates
 from dailyseries.plans.weather import clean_weather, monthly_temperature, weekly_rainfall, yearly_temperature_extreme_dates
 from dailyseries.sources.tables import QUOTE_FIELDS, QUOTE_PAGES, QUOTES_RAW, WEATHER_RAW
@@ -217,3 +217,16 @@ def test_upsert_last_wins_and_replay(spark):
     once = upsert(target, winners, "id")
     assert sorted(map(tuple, once.collect())) == [("a", 1), ("b", 3), ("c", 5)]
     assert sorted(map(tuple, upsert(once, winners, "id").collect())) == [("a", 1), ("b", 3), ("c", 5)]
+
+
+def test_crawl_cleaning_orders_positions_numerically(spark):
+    def rec(day):
+        return ('{"Ngay": "%s", "GiaDongCua": "10", "GiaDieuChinh": "1", "ThayDoi": "0(0 %%)", '
+                '"KhoiLuongKhopLenh": "1", "GiaTriKhopLenh": "1", "KLThoaThuan": "1", "GtThoaThuan": "1", '
+                '"GiaMoCua": "10", "GiaCaoNhat": "11", "GiaThapNhat": "9"}' % day)
+    # Positions 9 and 10 repeat one day: as text "10" sorts before "9".
+    days = [f"{d:02d}/03/2020" for d in range(1, 10)] + ["15/03/2020", "15/03/2020"]
+    pages = spark.createDataFrame([page(7, 1, '{"Data": {"Data": [%s]}}' % ", ".join(rec(d) for d in days))], QUOTE_PAGES)
+    clean, rejected = clean_crawls(flatten_pages(pages, with_fetched_at=True))
+    assert "2020-03-15_9" in [r.id for r in clean.collect()]
+    assert [r.record_pos for r in rejected.collect()] == [10]
