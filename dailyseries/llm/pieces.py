@@ -92,7 +92,7 @@ class Vocabulary:
         # Most substrings are no piece: their leading bits rule them out at once.
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.keys >> TOP] = True
-        self.pairs, self.pair_fits = np.full(1 << 21, -1), np.zeros(1 << 21, bool)
+        self.pairs = self.pair_fits = None
         self.longest = int(self.size.max())
         self.lengths = set(self.size[known].tolist())
 
@@ -108,6 +108,8 @@ class Vocabulary:
 
     def fits(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves pieces a[i] and b[i] apart, remembering recent pairs."""
+        if self.pairs is None:
+            self.pairs, self.pair_fits = np.full(1 << 21, -1), np.zeros(1 << 21, bool)
         pair = a * (self.other + 1) + b
         slot = (pair * 0x9E3779B1 >> 12) & (len(self.pairs) - 1)
         new = self.pairs[slot] != pair
@@ -266,18 +268,17 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     or empty text has no pieces and decodes to an empty text. Columns of these names
     are replaced, all others kept.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
+    vocabulary = Vocabulary(model_file)
     docs = docs.drop("piece_ids", "decoded")
     added = [T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
     schema = T.StructType(docs.schema.fields + added)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = vocabulary.value
         for batch in batches:
             for lo in range(0, len(batch), BATCH):
                 part = batch.iloc[lo : lo + BATCH]
-                ids = pieces.encode([t or "" for t in part["text"]])
-                yield part.assign(piece_ids=ids, decoded=[pieces.decode(i) for i in ids])
+                ids = vocabulary.encode([t or "" for t in part["text"]])
+                yield part.assign(piece_ids=ids, decoded=[vocabulary.decode(i) for i in ids])
 
     return docs.mapInPandas(run, schema)
 
