@@ -9,12 +9,14 @@ it puts side by side; exactly one path does, and it is the library's own encodin
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
@@ -283,16 +285,20 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     return docs.mapInPandas(run, schema)
 
 
-def encode_documents_job(spark: SparkSession, data_dir: str, model_file: str) -> DataFrame:
-    """Piece ids of every document, and whether they decode to exactly its text."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return encoded_documents(docs, model_file)
+def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Replace ``text`` by ``n_pieces``, ``piece_ids`` and ``exact`` (the text comes back).
 
-
-def encoded_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """Replace ``text`` by ``n_pieces``, ``piece_ids`` and ``exact`` (the text comes back)."""
-    rows = encode(docs, model_file)
+    ``tokenizer_dir`` holds piece_bpe_32k.model; it defaults to $TOKENIZER_DIR.
+    """
+    rows = encode(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     kept = [c for c in docs.columns if c not in ("text", "n_pieces", "exact", "piece_ids", "decoded")]
-    return rows.selectExpr(
-        *[f"`{c}`" for c in kept], "size(piece_ids) as n_pieces", "piece_ids", "decoded = coalesce(text, '') as exact"
+    return rows.select(
+        *kept, F.size("piece_ids").alias("n_pieces"), "piece_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"),
     )
+
+
+def encode_documents_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether they decode to exactly its text."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return encoded_documents(docs, tokenizer_dir)
