@@ -20,7 +20,7 @@ GOLDEN = 0.6180339887498949
 CELLS = 4096
 STEP = 1 << 20
 STEP_GOLDEN = 0.607787409740351  # fractional part of STEP times the golden ratio
-STREAM_WORDS = 5_000_000  # words of one source that one task orders
+STREAM_WORDS = 500_000  # words of one source that one task orders
 RANK_SLOTS = 1 << 17
 
 
