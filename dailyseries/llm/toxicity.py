@@ -136,7 +136,7 @@ def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 30)
     return w[:-1], float(w[-1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: int = 8000, found: int = 200) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000, found: int = 200) -> Model:
     """Train on at most ``sample`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has doc_id and toxic (1 or 0; rows with null in either are ignored).
