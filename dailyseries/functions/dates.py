@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day/month/year with one- or two-digit day and month and a four-digit year.
-DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
+DAY_FIRST_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 # A bare ISO day.
-ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 # An ISO day, optionally followed by a midnight time of day.
-ISO_DAY_MIDNIGHT_PATTERN = r"^\d{4}-\d{2}-\d{2}( 00:00:00)?$"
+ISO_DAY_MIDNIGHT_PATTERN = r"^\d{4}-\d{2}-\d{2}( 00:00:00)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dailyseries.plans import charts, cleaning, ingest, loads, quotes, weather
 from dailyseries.sources.files import write_csv, write_json, write_parquet
-from dailyseries.sources.tables import read_table
+from dailyseries.sources.tables import SCHEMAS, read_table
 
 # Reports written as Parquet: name -> (job, single file).
 REPORTS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], bool]] = {
@@ -76,16 +76,28 @@ def run_clean_weather(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     write_json(clean, os.path.join(out_dir, "clean_weather_json"))
 
 
-def run_load_batches(spark: SparkSession, data_dir: str, out_dir: str, version: str) -> dict[str, int]:
+def run_load_batches(
+    spark: SparkSession, data_dir: str, out_dir: str, version: str, previous: str | None = None
+) -> dict[str, int]:
     """Upsert the landed load batches; write the new store as ``store/<version>``.
 
+    ``previous`` names the version to start from, so that successive loads add up; the
+    first load starts from the landed store. The lines that were skipped are written
+    with their reasons to ``skipped/<version>``.
+
     A new version never overwrites the store it was computed from, so a stop
     part-way leaves the previous version whole, and rerunning gives the same
     table. Returns the accepted and skipped line counts.
     """
     batches = read_table(spark, data_dir, "quote_loads")
-    merged = loads.load_quote_batches(read_table(spark, data_dir, "quotes_store"), batches)
-    write_parquet(merged, os.path.join(out_dir, "store", version))
+    if previous == version:
+        raise ValueError("a store version cannot start from itself")
+    if previous:
+        store = spark.read.schema(SCHEMAS["quotes_store"]).parquet(os.path.join(out_dir, "store", previous))
+    else:
+        store = read_table(spark, data_dir, "quotes_store")
+    write_parquet(loads.load_quote_batches(store, batches), os.path.join(out_dir, "store", version))
+    write_parquet(loads.skipped_quote_loads(batches), os.path.join(out_dir, "skipped", version))
     counts = loads.load_counts(batches).agg({"accepted": "sum", "skipped": "sum"}).first()
     return {"accepted": int(counts[0] or 0), "skipped": int(counts[1] or 0)}
 
@@ -96,6 +108,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir")
     parser.add_argument("out_dir")
     parser.add_argument("--version", default="v1", help="store version written by load_batches")
+    parser.add_argument("--previous", help="store version load_batches starts from")
     args = parser.parse_args(argv)
     from dailyseries.session import build_session
 
@@ -105,7 +118,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "clean_weather":
         run_clean_weather(spark, args.data_dir, args.out_dir)
     elif args.job == "load_batches":
-        print(run_load_batches(spark, args.data_dir, args.out_dir, args.version))
+        print(run_load_batches(spark, args.data_dir, args.out_dir, args.version, args.previous))
     else:
         print(run_report(spark, args.job, args.data_dir, args.out_dir))
 

@@ -6,7 +6,7 @@ from dailyseries.operators.extremes import group_extremes, pair_extremes, rows_a
 from dailyseries.operators.shares import category_share, percent_of_total
 from dailyseries.operators.sums import exact_mean, exact_sum
 from dailyseries.operators.upsert import last_row_per_key, upsert
-from dailyseries.operators.windows import trailing_mean
+from dailyseries.operators.windows import trailing_means
 
 __all__ = [
     "pairwise_correlation",
@@ -22,5 +22,5 @@ __all__ = [
     "exact_sum",
     "last_row_per_key",
     "upsert",
-    "trailing_mean",
+    "trailing_means",
 ]

@@ -23,18 +23,18 @@ def _any_null(keys: Sequence[str]) -> Column:
 def flag_first_per_key(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Add ``_is_first``: whether the row has the smallest ``position`` of its key.
 
-    ``position`` must be unique across the input. Rows whose key has a NULL
-    part get NULL. The winners are joined back on the unique position, which
-    spreads evenly over tasks however skewed the keys are.
+    ``position`` must be unique within a key. Rows whose key has a NULL part get
+    NULL. The winners are joined back on key and position together, which spreads
+    evenly over tasks however skewed the keys are.
     """
     firsts = (
         df.filter(~_any_null(keys))
         .groupBy(*keys)
         .agg(F.min(position).alias(position))
-        .select(position, F.lit(True).alias(FIRST_FLAG))
+        .select(*keys, position, F.lit(True).alias(FIRST_FLAG))
     )
     no_null_key = ~_any_null(keys)
-    flagged = df.join(firsts, position, "left")
+    flagged = df.join(firsts, [*keys, position], "left").select(*df.columns, FIRST_FLAG)
     return flagged.withColumn(
         FIRST_FLAG,
         F.when(no_null_key, F.coalesce(F.col(FIRST_FLAG), F.lit(False))),

@@ -10,34 +10,43 @@ from pyspark.sql import functions as F
 from dailyseries.operators.sums import DECIMAL_TYPE
 
 
-def trailing_mean(
-    df: DataFrame,
-    value: str,
-    n: int,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    name: str,
+def trailing_means(
+    df: DataFrame, value: str, sizes: Sequence[int], keys: Sequence[str], order: Sequence[Column], prefix: str
 ) -> DataFrame:
-    """Mean of ``value`` over the row and the ``n - 1`` rows before it.
+    """Add ``<prefix><n>`` for each ``n``: the mean over the row and the ``n - 1`` before it.
 
-    NULL until the frame holds ``n`` rows. The sum over the frame is the
-    difference of two running DECIMAL sums, which is exact and costs one pass
-    whatever ``n`` is (a sliding frame re-adds every row of the frame for each
-    output row). The mean is the double nearest to the exact mean. One daily
-    series has at most a few rows per calendar day, so a partition of the
-    window is bounded by the length of the calendar, not by the size of the
-    data.
+    NULL until the frame holds ``n`` rows, or if one of them is NULL. A frame's sum is
+    the difference of two running DECIMAL sums, which all sizes share; it is exact and
+    costs one pass whatever ``n`` is. A frame with a value too large for the decimal
+    falls back to DOUBLE sums. One daily series has at most a few rows per calendar day,
+    so a partition of the window is bounded by the length of the calendar, not by the
+    size of the data.
     """
     ordered = Window.partitionBy(*keys).orderBy(*order)
     running = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    dec = F.coalesce(F.col(value).cast(DECIMAL_TYPE), F.lit(0).cast(DECIMAL_TYPE))
-    cum = F.sum(dec).over(running)
-    rows = F.row_number().over(ordered)
-    nulls = F.sum(F.col(value).isNull().cast("int")).over(running)
-    df = df.withColumn("_cum", cum).withColumn("_rows", rows).withColumn("_nulls", nulls)
-    before = F.coalesce(F.lag("_cum", n).over(ordered), F.lit(0).cast(DECIMAL_TYPE))
-    nulls_before = F.coalesce(F.lag("_nulls", n).over(ordered), F.lit(0))
-    window_sum = F.col("_cum") - before
-    full = (F.col("_rows") >= n) & ((F.col("_nulls") - nulls_before) == 0)
-    mean = F.try_divide(window_sum, F.lit(n)).cast("string").cast("double")
-    return df.withColumn(name, F.when(full, mean)).drop("_cum", "_rows", "_nulls")
+    number = F.col(value)
+    exact = number.try_cast(DECIMAL_TYPE)
+    totals = {
+        "_exact": F.try_sum(F.coalesce(exact, F.lit(0).cast(DECIMAL_TYPE))),
+        "_double": F.sum(F.coalesce(number, F.lit(0.0))),
+        "_large": F.sum((number.isNotNull() & exact.isNull()).cast("int")),
+        "_nulls": F.sum(number.isNull().cast("int")),
+    }
+    df = df.select(
+        "*", F.row_number().over(ordered).alias("_rows"), *[t.over(running).alias(n) for n, t in totals.items()]
+    )
+    before = F.struct(*totals)
+    df = df.select("*", *[F.lag(before, n).over(ordered).alias(f"_before_{n}") for n in sizes])
+    means = []
+    for n in sizes:
+        # The first full frame has nothing before it.
+        frame = {
+            t: F.when(F.col("_rows") == n, F.col(t)).otherwise(F.try_subtract(F.col(t), F.col(f"_before_{n}.{t}")))
+            for t in totals
+        }
+        mean = F.try_divide(frame["_exact"], F.lit(n)).cast("string").cast("double")
+        mean = F.when(frame["_large"] == 0, mean)
+        full = (F.col("_rows") >= n) & (frame["_nulls"] == 0)
+        means.append(F.when(full, F.coalesce(mean, frame["_double"] / n)).alias(f"{prefix}{n}"))
+    kept = [c for c in df.columns if c not in ("_rows", *totals) and not c.startswith("_before_")]
+    return df.select(*kept, *means)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailyseries.operators.windows import trailing_mean
+from dailyseries.operators.windows import trailing_means
 from dailyseries.plans.cleaning import clean_quotes
 from dailyseries.sources.tables import read_table
 
@@ -29,8 +29,7 @@ def moving_averages(clean: DataFrame, windows=MOVING_AVERAGE_WINDOWS) -> DataFra
     """
     df = clean.select("id", "symbol", "date", "close_price", _position().alias("_pos"))
     order = [F.col("date"), F.col("_pos")]
-    for n in windows:
-        df = trailing_mean(df, "close_price", n, ["symbol"], order, f"ma_{n}")
+    df = trailing_means(df, "close_price", windows, ["symbol"], order, "ma_")
     return df.drop("_pos").orderBy("symbol", "date", "id")
 
 

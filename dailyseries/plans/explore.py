@@ -10,7 +10,8 @@ import logging
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +19,8 @@ from pyspark.sql import types as T
 from dailyseries.sources.tables import TABLE_NAMES, read_table, table_path
 
 log = logging.getLogger(__name__)
+# A damaged file can surface as either, depending on when Spark reads it.
+READ_ERRORS = (PySparkException, Py4JJavaError)
 
 BROWSE_SCHEMA = T.StructType(
     [
@@ -45,7 +48,7 @@ def read_each(spark: SparkSession, paths: dict[str, str]) -> tuple[dict[str, Dat
     for name, path in paths.items():
         try:
             frames[name] = spark.read.parquet(path)
-        except AnalysisException as exc:
+        except READ_ERRORS as exc:
             log.warning("cannot read %s at %s: %s", name, path, exc)
             errors[name] = str(exc)
     return frames, errors
@@ -54,15 +57,17 @@ def read_each(spark: SparkSession, paths: dict[str, str]) -> tuple[dict[str, Dat
 def browse_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """One row per requested dataset: readable, its rows and columns.
 
-    The row counts of all readable datasets run as one Spark job.
+    A dataset that opens but fails while it is counted is unreadable too.
     """
-    frames, errors = read_each(spark, paths)
-    counts = row_counts(frames)
-    found = {r["table_name"]: r["row_count"] for r in counts.collect()} if frames else {}
-    rows = [
-        (name, name in frames, found.get(name), len(frames[name].columns) if name in frames else None)
-        for name in paths
-    ]
+    frames, _ = read_each(spark, paths)
+    rows = []
+    for name in paths:
+        try:
+            found = (True, frames[name].count(), len(frames[name].columns)) if name in frames else (False, None, None)
+        except READ_ERRORS as exc:
+            log.warning("cannot count %s: %s", name, exc)
+            found = (False, None, None)
+        rows.append((name, *found))
     return spark.createDataFrame(rows, BROWSE_SCHEMA)
 
 

@@ -205,9 +205,11 @@ def weekly_volume(raw: DataFrame, week_year: str = "calendar") -> DataFrame:
 
 def symbol_row_share(raw: DataFrame) -> DataFrame:
     """Rows and percent of all rows per symbol."""
-    return category_share(raw.select(F.lit(1).alias("_all"), "symbol"), "symbol", ["_all"]).select(
-        "symbol", "rows", "percent"
-    )
+    named = raw.where("symbol is not null").select("symbol")
+    total = named.agg(F.count("*")).scalar()
+    counts = named.groupBy("symbol").agg(F.count("*").alias("rows"))
+    percent = F.try_divide(F.col("rows") * F.lit(100.0), total.cast("double"))
+    return counts.select("symbol", "rows", round_half_even(percent, 2).alias("percent"))
 
 
 def prepare_quotes(raw: DataFrame) -> DataFrame:

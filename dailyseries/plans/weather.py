@@ -279,13 +279,20 @@ def quarterly_rain_share(clean: DataFrame) -> DataFrame:
     """Rainfall per station and quarter over all years, and its percent of the station's total.
 
     Quarter sums are exact decimals, and so is the station total taken over
-    them; the percent is rounded to 1 place and NULL when the total is 0.
+    them, unless a value is too large for that; the percent is rounded to 1 place and NULL when the total is 0.
     """
+    exact = F.col("prcp").try_cast(DECIMAL_TYPE)
     quarters = _dated(clean).groupBy("station", F.quarter("date").alias("quarter")).agg(
-        F.sum(F.col("prcp").cast(DECIMAL_TYPE)).alias("_dec")
+        F.try_sum(exact).alias("_dec"),
+        exact_sum("prcp").alias("_total"),
+        F.count_if(F.col("prcp").isNotNull() & exact.isNull()).alias("_large"),
     )
-    station_total = F.sum("_dec").over(Window.partitionBy("station")).cast("string").cast("double")
-    total = F.col("_dec").cast("string").cast("double")
+    station = Window.partitionBy("station")
+    station_total = F.when(
+        F.sum("_large").over(station) == 0, F.try_sum("_dec").over(station).cast("string").cast("double")
+    )
+    station_total = F.coalesce(station_total, F.sum("_total").over(station))
+    total = F.col("_total")
     return quarters.select(
         "station",
         "quarter",
@@ -322,13 +329,12 @@ def weather_by_station_list(
 ) -> DataFrame:
     """Raw rows of one country's stations within an inclusive date range.
 
-    The station list is a reference table that does not grow with the data,
-    so it is broadcast to the scan of the weather rows.
+    Spark picks the join by the measured size of the station list.
     """
     ids = stations.filter(F.col("country") == F.lit(country)).select("station").distinct()
     date = iso_date("time")
     in_range = date.between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
-    return raw.filter(in_range).join(F.broadcast(ids), "station", "left_semi")
+    return raw.filter(in_range).join(ids, "station", "left_semi")
 
 
 def weather_latest_revision(raw: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ out instead of omitting them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ BOM = "﻿"
 
 def _series_key(key: str) -> F.Column:
     """The value of the ``<key>=<value>`` folder in a row's file path."""
-    return F.regexp_extract(F.col("_metadata.file_path"), f"/{key}=([^/]+)/", 1)
+    return F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), f"/{key}=([^/]+)/", 1))
 
 
 def read_json_array_files(
@@ -40,14 +42,19 @@ def read_json_array_files(
     mark is dropped, and the array is parsed with a declared schema of STRING
     fields; ``position`` is the record's 0-based index in its array. Number
     tokens keep their literal text. A file must fit in one task, so landing
-    many files (one per series or per crawl) is what spreads the work.
+    many files (one per series or per crawl) is what spreads the work. A file
+    that is not such an array fails the job with its name.
     """
     record = T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in fields]))
     texts = spark.read.text(path, wholetext=True).select(
-        _series_key(key).alias(key), F.col("value")
+        _series_key(key).alias(key), F.col("value"), F.col("_metadata.file_path").alias("_file")
     )
     body = F.regexp_replace(F.col("value"), f"^{BOM}", "")
-    parsed = texts.select(key, F.posexplode(F.from_json(numbers_as_strings(body), record)).alias("_pos", "_rec"))
+    wrapped = F.concat(F.lit('{"rows":'), numbers_as_strings(body), F.lit(',"end":"end"}'))
+    found = F.from_json(wrapped, T.StructType([T.StructField("rows", record), T.StructField("end", T.StringType())]))
+    fault = F.raise_error(F.concat(F.lit("not a JSON array of records: "), F.col("_file"))).cast(record)
+    rows = F.when(found["end"].isNotNull() & found["rows"].isNotNull(), found["rows"]).otherwise(fault)
+    parsed = texts.select(key, F.posexplode(rows).alias("_pos", "_rec"))
     return parsed.select(
         key, F.col("_pos").cast("bigint").alias(position), *[F.col(f"_rec.{f}").alias(f) for f in fields]
     )
@@ -56,24 +63,37 @@ def read_json_array_files(
 def read_csv_exports(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
     """CSV files read by header into ``key`` plus the declared ``schema``.
 
-    Spark drops a byte-order mark at the start of a file; header names are
-    trimmed before they are matched to the schema, so padded names still
-    match. Empty fields read as NULL, and values are cast to the declared types.
+    Files may order their columns differently: those with one header are read
+    together. A byte-order mark and padding around header names are dropped before
+    the names are matched to the schema. Empty fields read as NULL, and values are
+    cast to the declared types.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    trimmed = raw.toDF(*[c.strip().lstrip(BOM) for c in raw.columns])
-    return trimmed.select(
-        _series_key(key).alias(key),
-        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
-    )
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    names = F.transform(F.split(F.regexp_replace("value", BOM, ""), ","), lambda x: F.trim(F.replace(x, F.lit('"'))))
+    wanted = F.array(*[F.lit(f.name) for f in schema.fields])
+    headers = lines.select(names.alias("names"), "file").where(F.size(F.array_except(wanted, "names")) == 0)
+    groups = headers.groupBy("names").agg(F.collect_set("file").alias("files")).collect()
+    parts = []
+    for group in groups:
+        raw = spark.read.option("header", True).csv([unquote(f) for f in group["files"]])
+        parts.append(
+            raw.toDF(*group["names"]).select(
+                _series_key(key).alias(key),
+                *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
+            )
+        )
+    if not parts:
+        raise ValueError(f"no file under {path} has the columns {[f.name for f in schema.fields]}")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_parquet(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite a Parquet result; ``single_file`` coalesces small reports to one file.
+    """Overwrite a Parquet result; ``single_file`` gathers a small report in one file.
 
-    Coalescing keeps the order of a sorted result.
+    Only the finished rows are gathered, so the work before stays parallel; they are
+    sorted by their columns from left to right.
     """
-    (df.coalesce(1) if single_file else df).write.mode("overwrite").parquet(path)
+    (df.repartition(1).sortWithinPartitions(*df.columns) if single_file else df).write.mode("overwrite").parquet(path)
 
 
 CSV_OPTIONS = {

@@ -29,10 +29,19 @@ PAGE = T.StructType(
         T.StructField(CORRUPT, T.StringType(), True),
     ]
 )
+WRAPPED = T.StructType(
+    [
+        T.StructField("page", T.StructType([PAGE["Data"]]), True),
+        T.StructField("end", T.StringType(), True),
+        T.StructField(CORRUPT, T.StringType(), True),
+    ]
+)
+# A page without records can hold an empty array where the inner object should be.
+EMPTY = "page struct<Data: array<string>>, end string"
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
-# A whole JSON string (possessive, so long strings do not recurse), or a number.
-_TOKEN = r'("(?:[^"\\]++|\\.)*+")|(-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+# A whole JSON string (possessive, so long strings do not recurse), or a valid number.
+_TOKEN = r'("(?:[^"\\]++|\\.)*+")|(?<![\w.+-])(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?![\w.+-])'
 _MARK = "\u0001"
 
 
@@ -49,8 +58,13 @@ def parse_payload(payload: Column) -> Column:
     ``_corrupt`` holds the text of a payload that is not readable JSON of that
     shape.
     """
-    return F.when(
-        ~payload.contains(_MARK), F.from_json(numbers_as_strings(payload), PAGE, PARSE_OPTIONS)
+    # Inside an object, text after the payload is an error instead of being ignored.
+    text = F.concat(F.lit('{"page":'), numbers_as_strings(payload), F.lit(',"end":"end"}'))
+    wrapped = F.from_json(text, WRAPPED, PARSE_OPTIONS)
+    broken = wrapped[CORRUPT].isNotNull() | wrapped["page"].isNull() | wrapped["end"].isNull()
+    corrupt = F.when(broken, text)
+    return F.when(payload.isNull(), F.lit(None)).when(
+        ~payload.contains(_MARK), F.struct(wrapped["page"]["Data"].alias("Data"), corrupt.alias(CORRUPT))
     ).otherwise(F.struct(F.lit(None).cast(PAGE["Data"].dataType).alias("Data"), payload.alias(CORRUPT)))
 
 
@@ -72,7 +86,11 @@ def is_good(parsed: Column) -> Column:
 def is_proper_end(parsed: Column) -> Column:
     """A proper last page: readable, with Data or Data.Data NULL or empty."""
     recs = records(parsed)
-    return F.coalesce(readable(parsed) & (recs.isNull() | (F.size(recs) == 0)), F.lit(False))
+    ended = readable(parsed) & (recs.isNull() | (F.size(recs) == 0))
+    empty = F.from_json(parsed[CORRUPT], EMPTY)
+    return F.coalesce(ended, F.lit(False)) | F.coalesce(
+        (F.size(empty["page"]["Data"]) == 0) & empty["end"].isNotNull(), F.lit(False)
+    )
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:

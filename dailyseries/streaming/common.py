@@ -49,7 +49,9 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: i
     full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType(), True)])
     try:
         df = spark.read.schema(full).parquet(root)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     return df.filter(F.col(BATCH) < before) if before is not None else df
 

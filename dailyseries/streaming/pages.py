@@ -38,11 +38,12 @@ RECORD_SCHEMA = T.StructType(
 def flatten_page_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Land one micro-batch of pages and re-flatten the crawls it touched."""
     spark = batch.sparkSession
-    batch.write.mode("overwrite").parquet(batch_path(os.path.join(out, LANDED), batch_id))
-    landed = read_batches(spark, os.path.join(out, LANDED), QUOTE_PAGES).filter(F.col(BATCH) <= batch_id)
+    earlier = read_batches(spark, os.path.join(out, LANDED), QUOTE_PAGES, before=batch_id).drop(BATCH)
     touched = batch.select("crawl_id").distinct()
-    pages = landed.join(touched, "crawl_id", "left_semi").drop(BATCH)
+    pages = earlier.join(touched, "crawl_id", "left_semi").unionByName(batch.select(*earlier.columns))
     flatten_pages(pages).write.mode("overwrite").parquet(batch_path(os.path.join(out, RECORDS), batch_id))
+    # Readers follow the landed pages, so these come last: until then the old records stand.
+    batch.write.mode("overwrite").parquet(batch_path(os.path.join(out, LANDED), batch_id))
 
 
 def start_flatten_quote_pages(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
