@@ -8,6 +8,8 @@ shards. Only DataFrame operations are used.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +45,13 @@ def kd_shards(rows: DataFrame, size: str, dimensions: list[Column], tie: list[st
     spare = F.shiftrightunsigned(F.xxhash64(*tie), 64 - CELL)
     cells = [F.floor(F.least(F.greatest(d, F.lit(0.0)), F.lit(1.0)) * ((1 << CELL) - 1)) for d in dimensions]
     keys = F.array(*[F.shiftleft(c, CELL).bitwiseOR(spare) for c in cells])
-    points = written(rows.withColumn("_keys", keys), "shard-points")
-    placed = points.withColumn("_node", F.lit(1).cast("long"))
+    placed = written(rows.withColumn("_keys", keys).withColumn("_node", F.lit(1).cast("long")), "shard-points")
     leaves = {1: shards}
     while any(n > 1 for n in leaves.values()):
         cuts = _medians(placed.select("_node", "_keys", F.col(size).alias("_size")), leaves, len(dimensions))
         if not cuts:
             break
-        table = spark.createDataFrame(cuts, "_node long, _dim int, _cut long")
+        table = small_table(spark, cuts, "_node long, _dim int, _cut long")
         placed = placed.join(F.broadcast(table), "_node", "left").withColumn(
             "_node",
             F.when(F.col("_cut").isNull(), F.col("_node")).otherwise(
@@ -63,7 +64,7 @@ def kd_shards(rows: DataFrame, size: str, dimensions: list[Column], tie: list[st
             leaves[2 * node], leaves[2 * node + 1] = n // 2, n - n // 2
     # Leaves from left to right: compare their paths as binary fractions.
     order = sorted(leaves, key=lambda node: node / (1 << node.bit_length()))
-    names = spark.createDataFrame([(node, i) for i, node in enumerate(order)], "_node long, shard int")
+    names = small_table(spark, [(node, i) for i, node in enumerate(order)], "_node long, shard int")
     placed = placed.join(F.broadcast(names), "_node").drop("_node", "_keys")
     count = placed.groupBy("shard").agg(F.ceil(F.count("*") / SLOT_ROWS).alias("_parts"))
     place = F.shiftrightunsigned(F.xxhash64(*tie), 11) / F.lit(float(1 << 53))
@@ -73,6 +74,14 @@ def kd_shards(rows: DataFrame, size: str, dimensions: list[Column], tie: list[st
     return numbered.drop("_part", "_parts", "_place")
 
 
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame that the JVM builds from one literal."""
+    names = [column.split()[0] for column in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    kind = ", ".join(column.replace(" ", ": ") for column in schema.split(", "))
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{kind}>>")))
+
+
 def _medians(placed: DataFrame, leaves: dict[int, int], dims: int) -> list[tuple[int, int, int]]:
     """(node, dimension, cut) for each node that still has several leaves."""
     spark = placed.sparkSession
@@ -88,7 +97,7 @@ def _medians(placed: DataFrame, leaves: dict[int, int], dims: int) -> list[tuple
     while search:
         # The part of a node's range in which its median lies shrinks by BINS a pass.
         open_ = [(k, d, lo, -(-(hi - lo + 1) // BINS), float(aim)) for k, (d, lo, hi, aim) in search.items()]
-        table = spark.createDataFrame(open_, "_node long, _dim int, _lo long, _width long, _aim double")
+        table = small_table(spark, open_, "_node long, _dim int, _lo long, _width long, _aim double")
         bins = (
             placed.join(F.broadcast(table), "_node")
             .withColumn("_at", F.col("_keys")[F.col("_dim")] - F.col("_lo"))
