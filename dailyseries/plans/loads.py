@@ -93,9 +93,14 @@ def coerce_quote_loads(loads: DataFrame, with_loaded_at: bool = False) -> DataFr
 
 
 def skipped_quote_loads(loads: DataFrame) -> DataFrame:
-    """Lines that do not convert, with the reason, for the load report."""
-    judged = with_skip_reason(loads).filter(F.col(SKIP_REASON).isNotNull())
-    return judged.select("batch_id", "line_no", "id", SKIP_REASON)
+    """Lines that do not convert, each with the first column that fails and its text."""
+    failures = [("id", F.col("id").isNull()), ("date", iso_date("date").isNull())]
+    failures += [(m, _converted(m).isNull()) for m in NUMERIC_MEASURES]
+    first = F.coalesce(
+        *[F.when(bad, F.struct(F.lit(c).alias("failed_column"), F.col(c).alias("failed_text"))) for c, bad in failures]
+    )
+    judged = loads.select("batch_id", "line_no", "id", "symbol", first.alias("_failed"))
+    return judged.where("_failed is not null").select("batch_id", "line_no", "id", "symbol", "_failed.*")
 
 
 def load_counts(loads: DataFrame) -> DataFrame:
@@ -151,6 +156,11 @@ def coerce_quote_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return coerce_quote_loads(read_table(spark, data_dir, "quote_loads"))
 
 
+def skipped_quote_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the landed load batches that the loader skips."""
+    return skipped_quote_loads(read_table(spark, data_dir, "quote_loads"))
+
+
 def load_quote_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quote table after applying every landed batch."""
     return load_quote_batches(

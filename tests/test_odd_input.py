@@ -13,7 +13,7 @@ from dailyseries.plans import explore, loads
 from dailyseries.jobs import run_load_batches
 from dailyseries.sources.files import read_csv_exports, read_json_array_files
 from dailyseries.sources.pages import is_good, is_proper_end, parse_payload
-from dailyseries.sources.tables import read_table
+from dailyseries.sources.tables import SCHEMAS, read_table
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,3 +95,14 @@ def test_successive_loads_add_up(spark, odd_dir, tmp_path):
     assert stores[0].exceptAll(stores[1]).isEmpty() and stores[1].exceptAll(stores[0]).isEmpty()
     skipped = spark.read.parquet(str(tmp_path / "skipped" / "v1"))
     assert skipped.count() == loads.skipped_quote_loads(read_table(spark, odd_dir, "quote_loads")).count() > 0
+
+
+def test_a_skipped_line_names_its_first_fault(spark):
+    names = [f.name for f in SCHEMAS["quote_loads"].fields]
+    fine = dict.fromkeys(names) | {"batch_id": 1, "id": "a", "symbol": "A", "date": "2020-01-02"}
+    lines = [{}, {"id": None, "date": "x"}, {"date": "2020-02-30"}, {"low_price": "abc", "open_price": " "}]
+    rows = [tuple((fine | {"line_no": i} | line)[n] for n in names) for i, line in enumerate(lines)]
+    got = loads.skipped_quote_loads(spark.createDataFrame(rows, SCHEMAS["quote_loads"]))
+    assert sorted((r.line_no, r.failed_column, r.failed_text) for r in got.collect()) == [
+        (1, "id", None), (2, "date", "2020-02-30"), (3, "open_price", " "),
+    ]
