@@ -3,8 +3,7 @@
 ``python -m dailyseries.jobs <job> <data_dir> <out_dir>`` runs one job.
 Reports overwrite ``<out_dir>/<job>``; the small calendar reports are written
 as a single file. The cleaning jobs also write their quarantine and the CSV
-and JSON exports; the load job writes the merged store to a new folder and
-returns the accepted and skipped line counts.
+and JSON exports; the load and ingest jobs write the merged store as a new version.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dailyseries.plans import charts, cleaning, ingest, loads, quotes, weather
+from dailyseries.plans import charts, cleaning, exports, ingest, loads, quotes, weather
 from dailyseries.sources.files import write_csv, write_json, write_parquet
 from dailyseries.sources.tables import SCHEMAS, read_table
+from dailyseries.sources.versions import complete_versions, list_version, read_version, write_version
 
 # Reports written as Parquet: name -> (job, single file).
 REPORTS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], bool]] = {
@@ -36,6 +36,11 @@ REPORTS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], bool]] = {
     "weather_latest_revision": (weather.weather_latest_revision_job, False),
     "moving_averages": (charts.moving_averages_job, False),
     "crawl_completeness": (ingest.crawl_completeness_job, False),
+    "crawl_gap_report": (ingest.crawl_gap_report_job, False),
+    "revised_quotes": (quotes.revised_quotes_job, False),
+    "yearly_performance": (charts.yearly_performance_job, False),
+    "station_coverage": (weather.station_coverage_job, True),
+    "weather_monthly_anomaly": (weather.weather_monthly_anomaly_job, False),
 }
 
 
@@ -81,34 +86,46 @@ def run_load_batches(
 ) -> dict[str, int]:
     """Upsert the landed load batches; write the new store as ``store/<version>``.
 
-    ``previous`` names the version to start from, so that successive loads add up; the
-    first load starts from the landed store. The lines that were skipped are written
-    with their reasons to ``skipped/<version>``.
+    See :func:`dailyseries.plans.loads.apply_load_batches`. Returns the accepted and
+    skipped line counts.
+    """
+    store, batches = read_table(spark, data_dir, "quotes_store"), read_table(spark, data_dir, "quote_loads")
+    log = loads.apply_load_batches(store, batches, out_dir, version, previous)
+    counts = log.agg({"accepted": "sum", "skipped": "sum"}).first()
+    return {"accepted": int(counts[0] or 0), "skipped": int(counts[1] or 0)}
+
 
-    A new version never overwrites the store it was computed from, so a stop
-    part-way leaves the previous version whole, and rerunning gives the same
-    table. Returns the accepted and skipped line counts.
+def run_ingest(spark: SparkSession, data_dir: str, out_dir: str, version: str) -> None:
+    """Flatten and clean the landed crawls and upsert them into the newest stored version.
+
+    The judged records are written once; those rejected go to ``rejected/<version>``
+    with their reason. The version counts as complete last, so a run that stopped is
+    repeated whole and a finished one is not applied again.
     """
-    batches = read_table(spark, data_dir, "quote_loads")
-    if previous == version:
-        raise ValueError("a store version cannot start from itself")
-    if previous:
-        store = spark.read.schema(SCHEMAS["quotes_store"]).parquet(os.path.join(out_dir, "store", previous))
+    complete = complete_versions(spark, out_dir)
+    if version in complete:
+        return
+    if complete:
+        store = read_version(spark, out_dir, complete[-1], SCHEMAS["quotes_store"])
     else:
         store = read_table(spark, data_dir, "quotes_store")
-    write_parquet(loads.load_quote_batches(store, batches), os.path.join(out_dir, "store", version))
-    write_parquet(loads.skipped_quote_loads(batches), os.path.join(out_dir, "skipped", version))
-    counts = loads.load_counts(batches).agg({"accepted": "sum", "skipped": "sum"}).first()
-    return {"accepted": int(counts[0] or 0), "skipped": int(counts[1] or 0)}
+    flat = ingest.flatten_pages(read_table(spark, data_dir, "quote_pages"), with_fetched_at=True)
+    flat_path = os.path.join(out_dir, "landed", version)
+    write_parquet(flat, flat_path)
+    clean, rejected = ingest.clean_crawls(spark.read.schema(flat.schema).parquet(flat_path))
+    write_parquet(rejected.select(*flat.columns, cleaning.REASON), os.path.join(out_dir, "rejected", version))
+    write_version(ingest.upsert_clean_crawls(store, clean), out_dir, version)
+    list_version(spark, out_dir, version)
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__)
-    parser.add_argument("job", choices=[*REPORTS, "clean_quotes", "clean_weather", "load_batches"])
+    parser.add_argument("job", choices=[*REPORTS, "clean_quotes", "clean_weather", "load_batches", "ingest", "search"])
     parser.add_argument("data_dir")
     parser.add_argument("out_dir")
-    parser.add_argument("--version", default="v1", help="store version written by load_batches")
-    parser.add_argument("--previous", help="store version load_batches starts from")
+    parser.add_argument("--version", default="v1", help="store version written by load_batches and ingest")
+    parser.add_argument("--previous", help="store version load_batches starts from; default: the newest")
+    parser.add_argument("--contains", default="06/2019", help="day text the search job looks for")
     args = parser.parse_args(argv)
     from dailyseries.session import build_session
 
@@ -119,6 +136,10 @@ def main(argv: list[str] | None = None) -> None:
         run_clean_weather(spark, args.data_dir, args.out_dir)
     elif args.job == "load_batches":
         print(run_load_batches(spark, args.data_dir, args.out_dir, args.version, args.previous))
+    elif args.job == "ingest":
+        run_ingest(spark, args.data_dir, args.out_dir, args.version)
+    elif args.job == "search":
+        exports.export_quote_search(spark, args.data_dir, args.out_dir, contains=args.contains)
     else:
         print(run_report(spark, args.job, args.data_dir, args.out_dir))
 

@@ -6,15 +6,28 @@ is left to the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailyseries.operators.windows import trailing_means
-from dailyseries.plans.cleaning import clean_quotes
+from dailyseries.plans.cleaning import CLEAN_QUOTES_SQL, clean_quotes
 from dailyseries.sources.tables import read_table
 
 MOVING_AVERAGE_WINDOWS = (50, 200)
 
+# Reference SQL (DuckDB) for the yearly performance.
+YEARLY_PERFORMANCE_SQL = f"""
+WITH d AS (SELECT symbol, CAST(year(date) AS INT) AS year, date,
+                  arg_min(adjusted_price, CAST(regexp_extract(id, '_(\\d+)$', 1) AS BIGINT)) AS price
+           FROM ({CLEAN_QUOTES_SQL}) GROUP BY 1, 2, 3),
+     p AS (SELECT *, max(price) OVER (PARTITION BY symbol, year ORDER BY date) AS peak FROM d),
+     y AS (SELECT symbol, year, count(*) AS days, arg_min(price, date) AS first_price, arg_max(price, date) AS last_price,
+                  max(CASE WHEN peak = 0 THEN 0.0 ELSE (peak - price) / peak * 100 END) AS max_fall_percent
+           FROM p GROUP BY 1, 2)
+SELECT symbol, year, days, first_price, last_price,
+       CASE WHEN first_price <> 0 THEN (last_price - first_price) / first_price * 100 END AS return_percent, max_fall_percent
+FROM y"""
+
 
 def _position(id_col: str = "id"):
     # The landing position is the number after the last '_' of the id.
@@ -52,6 +65,29 @@ def candles(clean: DataFrame) -> DataFrame:
     ).orderBy("symbol", "date", "id")
 
 
+def yearly_performance(clean: DataFrame) -> DataFrame:
+    """Return and deepest fall of the adjusted close per symbol and year, in percent.
+
+    Of several rows for one day the first landed counts. A fall is measured from
+    the highest price since the year's first day. The window holds one year's days.
+    """
+    first = F.min(F.struct(_position().alias("at"), F.col("adjusted_price").alias("price")))
+    days = clean.groupBy("symbol", "date").agg(first["price"].alias("price"))
+    days = days.withColumn("year", F.year("date"))
+    peak = F.max("price").over(Window.partitionBy("symbol", "year").orderBy("date"))
+    fall = F.coalesce(F.try_divide(peak - F.col("price"), peak) * 100, F.lit(0.0))
+    years = days.withColumn("fall", fall).groupBy("symbol", "year").agg(
+        F.count("*").alias("days"),
+        F.min_by("price", "date").alias("first_price"),
+        F.max_by("price", "date").alias("last_price"),
+        F.max("fall").alias("max_fall_percent"),
+    )
+    gain = F.try_divide(F.col("last_price") - F.col("first_price"), "first_price") * 100
+    return years.select(
+        "symbol", "year", "days", "first_price", "last_price", gain.alias("return_percent"), "max_fall_percent"
+    )
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_quotes(read_table(spark, data_dir, "quotes_raw"))
 
@@ -69,3 +105,8 @@ def price_volume_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candlestick table per symbol."""
     return candles(_clean(spark, data_dir))
+
+
+def yearly_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly return and deepest fall per symbol."""
+    return yearly_performance(_clean(spark, data_dir))

@@ -1,14 +1,16 @@
-"""Exporting clean tables as CSV and JSON for downstream tools.
+"""Exporting clean tables and search results as CSV and JSON for downstream tools.
 
-Each export writes to a fresh folder and reads it back, so the returned frame
-is what a consumer of the files gets.
+The files are read back, so the returned frame is what a consumer of them gets.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dailyseries.plans.cleaning import clean_quotes
+from dailyseries.plans.quotes import search_quotes_by_date_job
 from dailyseries.plans.weather import clean_weather
 from dailyseries.session import new_work_path
 from dailyseries.sources.files import read_csv, read_json, write_csv, write_json
@@ -37,3 +39,20 @@ def export_clean_weather_json_job(spark: SparkSession, data_dir: str) -> DataFra
     """Clean weather exported as JSON records, as read back from the files."""
     clean = clean_weather(read_table(spark, data_dir, "weather_raw"))
     return export_json(spark, clean.select(*CLEAN_WEATHER.fieldNames()), new_work_path(spark, "clean_weather_json"))
+
+
+def export_quote_search(
+    spark: SparkSession, data_dir: str, out: str, exact: str = "", contains: str = "06/2019"
+) -> DataFrame:
+    """Write the quotes whose day text matches to ``out``/csv and ``out``/json, newest first.
+
+    Earlier files there are replaced. Returns the rows as read back from the CSV.
+    """
+    found = search_quotes_by_date_job(spark, data_dir, exact, contains)
+    export_json(spark, found, os.path.join(out, "json"))
+    return export_csv(spark, found, os.path.join(out, "csv"))
+
+
+def export_quote_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quotes of June 2019 exported as CSV and JSON, as read back from the CSV."""
+    return export_quote_search(spark, data_dir, new_work_path(spark, "quote_search"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dailyseries.functions import day_first_date
 from dailyseries.operators.upsert import last_row_per_key, upsert
 from dailyseries.plans.cleaning import REASON, to_clean_quotes, with_reject_reason
 from dailyseries.sources.pages import (
@@ -112,6 +113,31 @@ def crawl_completeness(pages: DataFrame) -> DataFrame:
     )
 
 
+def crawl_gaps(pages: DataFrame, raw: DataFrame) -> DataFrame:
+    """(symbol, missing_date): trading days within a symbol's crawls that no crawl delivered.
+
+    A trading day is a day on which any symbol has a landed quote. A symbol's
+    overlapping crawl spans are merged first, so a day is compared once however
+    many crawls cover it; the window holds a row per day a crawl begins at most.
+    Spans meet trading days by year, which keeps the join on equal keys.
+    """
+    named = flatten_pages(pages).select("crawl_id", "symbol", day_first_date("Ngay").alias("date"))
+    named = named.filter("date is not null").distinct()
+    spans = named.groupBy("crawl_id", "symbol").agg(F.min("date").alias("start"), F.max("date").alias("end"))
+    spans = spans.groupBy("symbol", "start").agg(F.max("end").alias("end"))
+    by_start = Window.partitionBy("symbol").orderBy("start")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    # What a span adds beyond all that began before it.
+    spans = spans.withColumn("from", F.greatest("start", F.date_add(reached, 1))).filter("from <= end")
+    years = F.explode(F.sequence(F.year("from"), F.year("end"))).alias("year")
+    trading = raw.select(day_first_date("Ngay").alias("missing_date")).filter("missing_date is not null").distinct()
+    trading = trading.withColumn("year", F.year("missing_date"))
+    due = spans.select("symbol", "from", "end", years).join(trading, "year")
+    due = due.filter(F.col("missing_date").between(F.col("from"), F.col("end"))).select("symbol", "missing_date")
+    delivered = named.select("symbol", F.col("date").alias("missing_date"))
+    return due.join(delivered, ["symbol", "missing_date"], "left_anti")
+
+
 def clean_crawls(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows with ``crawl_id``, ``record_pos`` and ``loaded_at``, rejected rows).
 
@@ -128,6 +154,13 @@ def clean_crawls(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, rejected
 
 
+def upsert_clean_crawls(store: DataFrame, clean: DataFrame) -> DataFrame:
+    """``store`` after upserting clean crawl rows in crawl_id order, then record_pos."""
+    winners = last_row_per_key(clean, "id", [F.col("crawl_id"), F.col("record_pos")])
+    store_cols = [f.name for f in QUOTES_STORE.fields]
+    return upsert(store.select(*store_cols), winners.select(*store_cols), "id")
+
+
 def land_clean_load_quotes(pages: DataFrame, store: DataFrame) -> DataFrame:
     """The stored quote table after upserting every crawl's clean rows.
 
@@ -137,9 +170,7 @@ def land_clean_load_quotes(pages: DataFrame, store: DataFrame) -> DataFrame:
     rerun, or a run finished after a stop, gives the same table.
     """
     clean, _ = clean_crawls(flatten_pages(pages, with_fetched_at=True))
-    winners = last_row_per_key(clean, "id", [F.col("crawl_id"), F.col("record_pos")])
-    store_cols = [f.name for f in QUOTES_STORE.fields]
-    return upsert(store.select(*store_cols), winners.select(*store_cols), "id")
+    return upsert_clean_crawls(store, clean)
 
 
 # Jobs over a data folder.
@@ -155,6 +186,11 @@ def crawl_completeness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl_completeness(read_table(spark, data_dir, "quote_pages"))
 
 
+def crawl_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days to crawl again, per symbol."""
+    return crawl_gaps(read_table(spark, data_dir, "quote_pages"), read_table(spark, data_dir, "quotes_raw"))
+
+
 def land_clean_load_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quote table after ingesting every landed crawl."""
     return land_clean_load_quotes(

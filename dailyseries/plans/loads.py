@@ -9,16 +9,20 @@ order, the last line of an id winning.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailyseries.functions import decimal_number, integer_number, iso_date
 from dailyseries.operators.dedup import latest_per_key
 from dailyseries.operators.upsert import last_row_per_key, upsert
 from dailyseries.plans.duckdb_sql import integer, iso_day, num
+from dailyseries.session import new_work_path
+from dailyseries.sources.files import write_parquet
 from dailyseries.sources.tables import QUOTES_STORE, STORE_MEASURES, read_table
+from dailyseries.sources.versions import complete_versions, list_version, read_version, write_version
 
 # The measures converted to numbers: every store measure but the change text.
 NUMERIC_MEASURES = [m for m in STORE_MEASURES if m != "change"]
@@ -50,6 +54,18 @@ WITH w AS (SELECT * EXCLUDE (batch_id, line_no, rn) FROM (
 SELECT * FROM quotes_store WHERE id NOT IN (SELECT id FROM w)
 UNION ALL SELECT * FROM w"""
 
+QUOTE_LOAD_LOG_SQL = f"""
+WITH a AS (SELECT DISTINCT batch_id, id FROM ({_ACCEPTED_SQL})),
+     n AS (SELECT id, min(batch_id) AS batch_id FROM a WHERE id NOT IN (SELECT id FROM quotes_store) GROUP BY 1),
+     b AS (SELECT batch_id, count(*) AS lines FROM quote_loads GROUP BY 1),
+     c AS (SELECT b.batch_id, lines,
+                  (SELECT count(*) FROM ({_ACCEPTED_SQL}) x WHERE x.batch_id = b.batch_id) AS accepted,
+                  (SELECT count(*) FROM n WHERE n.batch_id = b.batch_id) AS inserted,
+                  (SELECT count(*) FROM a WHERE a.batch_id = b.batch_id) AS ids FROM b)
+SELECT batch_id, accepted, lines - accepted AS skipped, inserted, ids - inserted AS replaced,
+       CAST((SELECT count(*) FROM quotes_store) + sum(inserted) OVER (ORDER BY batch_id) AS BIGINT) AS stored_rows
+FROM c"""
+
 LATEST_STORED_QUOTE_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date DESC, id DESC) AS rn FROM quotes_store)
@@ -125,6 +141,53 @@ def load_quote_batches(store: DataFrame, loads: DataFrame) -> DataFrame:
     return upsert(store.select(*store_cols), winners.select(*store_cols), "id")
 
 
+def quote_load_log(store: DataFrame, loads: DataFrame) -> DataFrame:
+    """What each batch does to ``store`` when all apply in order.
+
+    An id is inserted by the first batch that brings it, unless the store holds it
+    already; every other id of a batch is replaced. The running row count is taken
+    over one row per landed batch file.
+    """
+    ids = coerce_quote_loads(loads).select("batch_id", "id").distinct()
+    new = ids.groupBy("id").agg(F.min("batch_id").alias("batch_id")).join(store.select("id"), "id", "left_anti")
+    inserted = new.groupBy("batch_id").agg(F.count("*").alias("inserted"))
+    brought = ids.groupBy("batch_id").agg(F.count("*").alias("ids"))
+    log = load_counts(loads).join(brought, "batch_id", "left").join(inserted, "batch_id", "left")
+    log = log.fillna(0, ["ids", "inserted"])
+    upto = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = store.agg(F.count("*")).scalar()
+    return log.select(
+        "batch_id", "accepted", "skipped", "inserted", (F.col("ids") - F.col("inserted")).alias("replaced"),
+        (before + F.sum("inserted").over(upto)).alias("stored_rows"),
+    )
+
+
+def apply_load_batches(
+    landed_store: DataFrame, loads: DataFrame, out: str, version: str, previous: str | None = None
+) -> DataFrame:
+    """Upsert ``loads`` into the newest stored version under ``out``; return the load log.
+
+    The first load starts from ``landed_store``; ``previous`` names another version to
+    start from. The new table, the skipped lines and the log are written to
+    ``store``, ``skipped`` and ``load_log`` under the new version's name before the
+    version counts as complete, so a stop part-way leaves the earlier one in use.
+    A version that is complete already stays as it is.
+    """
+    spark = loads.sparkSession
+    if previous == version:
+        raise ValueError("a store version cannot start from itself")
+    log = os.path.join(out, "load_log", version)
+    complete = complete_versions(spark, out)
+    if version not in complete:
+        start = previous or (complete[-1] if complete else None)
+        store = read_version(spark, out, start, QUOTES_STORE) if start else landed_store
+        write_version(load_quote_batches(store, loads), out, version)
+        write_parquet(skipped_quote_loads(loads), os.path.join(out, "skipped", version))
+        write_parquet(quote_load_log(store, loads), log)
+        list_version(spark, out, version)
+    return spark.read.parquet(log)
+
+
 def latest_stored_quote(store: DataFrame) -> DataFrame:
     """Per symbol, the stored row with the latest date, then the greatest id."""
     cols = [f.name for f in QUOTES_STORE.fields]
@@ -168,6 +231,12 @@ def load_quote_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quote_load_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every landed batch to the stored quotes and log what each did."""
+    store, loads = read_table(spark, data_dir, "quotes_store"), read_table(spark, data_dir, "quote_loads")
+    return apply_load_batches(store, loads, new_work_path(spark, "quote_loads"), "first")
+
+
 def latest_stored_quote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current price view: the latest stored quote per symbol."""
     return latest_stored_quote(read_table(spark, data_dir, "quotes_store"))

@@ -100,11 +100,18 @@ SELECT source_pos, symbol, Ngay, {day_first('Ngay')} AS date,
        {num('KLThoaThuan')} AS agreed_volume
 FROM quotes_raw"""
 
+REVISED_QUOTES_SQL = f"""
+SELECT symbol, date, count(*) AS landings, count(DISTINCT close) AS closes,
+       arg_min(close, source_pos) AS first_close, arg_max(close, source_pos) AS last_close
+FROM (SELECT source_pos, symbol, {day_first('Ngay')} AS date, {num('GiaDongCua')} AS close FROM quotes_raw)
+WHERE date IS NOT NULL AND close IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT close) > 1"""
 
-def prices_by_day(raw: DataFrame) -> DataFrame:
+
+def prices_by_day(raw: DataFrame, *keep: str) -> DataFrame:
     """``symbol, date, close`` for records with a real day and a numeric close."""
     return (
-        raw.select("symbol", day_first_date("Ngay").alias("date"), decimal_number("GiaDongCua").alias("close"))
+        raw.select("symbol", day_first_date("Ngay").alias("date"), decimal_number("GiaDongCua").alias("close"), *keep)
         .filter(F.col("date").isNotNull() & F.col("close").isNotNull())
     )
 
@@ -163,6 +170,24 @@ def yearly_close_extreme_dates(raw: DataFrame) -> DataFrame:
     )
 
 
+def revised_quotes(raw: DataFrame) -> DataFrame:
+    """Days whose landed records hold different closes, with the first and last landed.
+
+    Records are reduced to one row per day and close before days are compared, so
+    a series that lands many times is mostly merged before any shuffle.
+    """
+    at = F.struct("source_pos", "close")
+    by_close = prices_by_day(raw, "source_pos").groupBy("symbol", "date", "close")
+    by_close = by_close.agg(F.count("*").alias("rows"), F.min(at).alias("first"), F.max(at).alias("last"))
+    days = by_close.groupBy("symbol", "date").agg(
+        F.sum("rows").alias("landings"),
+        F.count("*").alias("closes"),
+        F.min("first")["close"].alias("first_close"),
+        F.max("last")["close"].alias("last_close"),
+    )
+    return days.filter("closes > 1")
+
+
 def daily_move_labels(raw: DataFrame) -> DataFrame:
     """Each raw row with its move: up, down or flat from the change text's sign."""
     return raw.select("source_pos", "symbol", "ThayDoi", move_label("ThayDoi").alias("move"))
@@ -268,6 +293,11 @@ def yearly_close_extreme_dates_job(spark: SparkSession, data_dir: str) -> DataFr
     return yearly_close_extreme_dates(_raw(spark, data_dir))
 
 
+def revised_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose close changed between landings."""
+    return revised_quotes(_raw(spark, data_dir))
+
+
 def daily_move_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move label of every raw quote row."""
     return daily_move_labels(_raw(spark, data_dir))

@@ -132,6 +132,24 @@ SELECT station, date, time, tavg, tmin, tmax, prcp, wspd, snow, wdir, wpgt, tsun
   FROM weather_raw WHERE {iso_day('time', True)} IS NOT NULL)
 WHERE rn = 1"""
 
+WEATHER_MONTHLY_ANOMALY_SQL = f"""
+WITH d AS (SELECT station, {iso_day('time', True)} AS date, tavg FROM {_CLEAN} WHERE tavg IS NOT NULL),
+     m AS (SELECT station, CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month, {sql_mean('tavg')} AS avg_tavg
+           FROM d WHERE date IS NOT NULL GROUP BY 1, 2, 3),
+     n AS (SELECT station, month(date) AS month, {sql_mean('tavg')} AS normal_tavg
+           FROM d WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT m.station, year, m.month, avg_tavg, normal_tavg, {pyround('avg_tavg - normal_tavg', 10)} AS anomaly
+FROM m JOIN n ON m.station = n.station AND m.month = n.month"""
+
+STATION_COVERAGE_SQL = f"""
+WITH d AS (SELECT DISTINCT station, {iso_day('time', True)} AS date FROM weather_raw),
+     p AS (SELECT station, daily_start AS lo, coalesce(daily_end, DATE '{FETCH_END}') AS hi FROM stations),
+     c AS (SELECT p.station, min(date) AS first_day, max(date) AS last_day,
+                  count(CASE WHEN date BETWEEN lo AND hi THEN 1 END) AS days_present,
+                  greatest(any_value(date_diff('day', lo, hi)) + 1, 0) AS days_expected
+           FROM p LEFT JOIN d ON p.station = d.station GROUP BY 1)
+SELECT *, CASE WHEN days_expected > 0 THEN days_present / days_expected END AS share FROM c"""
+
 
 def _filled(c: str) -> Column:
     return F.col(c).isNotNull()
@@ -275,6 +293,44 @@ def monthly_climatology(clean: DataFrame) -> DataFrame:
     )
 
 
+def weather_monthly_anomaly(clean: DataFrame) -> DataFrame:
+    """Each station month's mean tavg against the station's mean for that month, all years pooled.
+
+    Both means come from one pass over the rows; the window holds a row per year.
+    """
+    dated = _dated(clean).filter(_filled("tavg"))
+    dated = dated.select("station", F.year("date").alias("year"), F.month("date").alias("month"), "tavg")
+    sets = [["station", "month", "year"], ["station", "month"]]
+    means = dated.groupingSets(sets, "station", "month", "year").agg(
+        exact_mean("tavg").alias("avg_tavg"), F.grouping("year").alias("pooled")
+    )
+    normal = F.max(F.when(F.col("pooled") == 1, F.col("avg_tavg"))).over(Window.partitionBy("station", "month"))
+    months = means.withColumn("normal_tavg", normal).filter("pooled = 0")
+    anomaly = round_half_even(F.col("avg_tavg") - F.col("normal_tavg"), 10)
+    return months.select("station", "year", "month", "avg_tavg", "normal_tavg", anomaly.alias("anomaly"))
+
+
+def station_coverage(raw: DataFrame, stations: DataFrame, until: str = FETCH_END) -> DataFrame:
+    """First and last observed day of each listed station, and the share of its period observed.
+
+    The period runs from daily_start to daily_end; a station still reporting is
+    expected up to ``until``. Stations without observations are listed too.
+    """
+    days = raw.select("station", iso_date_or_midnight("time").alias("date")).filter("date is not null").distinct()
+    end = F.coalesce("daily_end", F.to_date(F.lit(until)))
+    listed = stations.select("station", F.col("daily_start").alias("start"), end.alias("end"))
+    observed = listed.join(days, "station", "left").groupBy("station", "start", "end").agg(
+        F.min("date").alias("first_day"),
+        F.max("date").alias("last_day"),
+        F.count_if(F.col("date").between(F.col("start"), F.col("end"))).alias("days_present"),
+    )
+    expected = F.greatest(F.date_diff("end", "start") + 1, F.lit(0)).cast("bigint")
+    return observed.withColumn("days_expected", expected).select(
+        "station", "first_day", "last_day", "days_present", "days_expected",
+        F.try_divide(F.col("days_present").cast("double"), "days_expected").alias("share"),
+    )
+
+
 def quarterly_rain_share(clean: DataFrame) -> DataFrame:
     """Rainfall per station and quarter over all years, and its percent of the station's total.
 
@@ -417,6 +473,16 @@ def monthly_climatology_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_climatology(_clean(spark, data_dir))
 
 
+def weather_monthly_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer or colder each station month was than usual."""
+    return weather_monthly_anomaly(_clean(spark, data_dir))
+
+
+def station_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed share of each listed station's reporting period."""
+    return station_coverage(_raw(spark, data_dir), read_table(spark, data_dir, "stations"))
+
+
 def quarterly_rain_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rainfall per quarter and its share per station."""
     return quarterly_rain_share(_clean(spark, data_dir))

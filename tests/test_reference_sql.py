@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from compare import assert_same_rows
-from dailyseries.plans import cleaning, explore, loads, quotes, weather
+from dailyseries.plans import charts, cleaning, explore, loads, quotes, weather
 from dailyseries.sources.tables import TABLE_NAMES
 
 CASES = {
@@ -47,6 +47,11 @@ CASES = {
     "coerce_quote_loads": (loads.coerce_quote_loads_job, loads.COERCE_QUOTE_LOADS_SQL),
     "load_quote_batches": (loads.load_quote_batches_job, loads.LOAD_QUOTE_BATCHES_SQL),
     "latest_stored_quote": (loads.latest_stored_quote_job, loads.LATEST_STORED_QUOTE_SQL),
+    "quote_load_log": (loads.quote_load_log_job, loads.QUOTE_LOAD_LOG_SQL),
+    "station_coverage": (weather.station_coverage_job, weather.STATION_COVERAGE_SQL),
+    "weather_monthly_anomaly": (weather.weather_monthly_anomaly_job, weather.WEATHER_MONTHLY_ANOMALY_SQL),
+    "revised_quotes": (quotes.revised_quotes_job, quotes.REVISED_QUOTES_SQL),
+    "yearly_performance": (charts.yearly_performance_job, charts.YEARLY_PERFORMANCE_SQL),
     "row_count": (explore.row_count_job, explore.ROW_COUNT_SQL),
 }
 
