@@ -5,7 +5,7 @@ blocks that are coded independently, each from a fresh model, so many blocks
 advance together through one numpy loop. For every id three predictions are mixed:
 the id that last followed the two ids before, the id that last followed the one
 before, and the file's id frequencies. Their weights adapt to how often each was
-right so far in the block. Every block carries a checksum of its ids.
+right so far in the block. Every block carries a checksum of its bytes and ids.
 """
 
 from __future__ import annotations
@@ -33,20 +33,23 @@ BLOCK = 2048  # ids in a block
 LANES = 2048  # blocks coded together
 SLOTS = 1024  # contexts a block remembers, for each order
 TOTAL = 24  # bits of a probability
-LEAST = 4  # weight of an id in the file's frequencies, at least
-MAGIC = b"IDMIX\x01\0\0"
+PREDICTED = 0.75 * (1 << TOTAL)  # what orders 1 and 2 may take of it
+MAGIC = b"IDMIX\x02\0\0"
 FILE_BYTES = 12 << 20  # text in one file
 WORD, LOW32 = np.uint64(32), np.uint64(0xFFFFFFFF)
 SPLIT = re.compile(r" (?=\S)")
 
 
 class Mixer:
-    """Predictions of one group of blocks, each from its own past alone."""
+    """Predictions of one group of blocks, each from its own past alone.
+
+    A memory slot holds the id that last followed a context, times 4, plus how often
+    it was right in a row (3 at most).
+    """
 
     def __init__(self, lanes: int) -> None:
         self.at = np.arange(lanes) * SLOTS
-        self.next = [np.full(lanes * SLOTS, -1, np.int32) for _ in range(2)]
-        self.sure = [np.zeros(lanes * SLOTS, np.uint8) for _ in range(2)]
+        self.memory = [np.full(lanes * SLOTS, -4, np.int32) for _ in range(2)]
         self.lane = np.arange(lanes) * 4
         # Chance that a prediction holds, by how often its context was right in a row.
         self.right = [np.tile(np.array([0.1, 0.3, 0.6, 0.8]), lanes) for _ in range(2)]
@@ -55,101 +58,108 @@ class Mixer:
     def predict(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The ids that orders 2 and 1 expect, and the weight of each out of 2**TOTAL."""
         a, b = self.past
-        self.slot = [self.at + ((b * 40503 + a * 2654435761 >> 7) & (SLOTS - 1)), self.at + ((a * 2654435761 >> 9) & (SLOTS - 1))]
-        ids = [t[s] for t, s in zip(self.next, self.slot)]
-        self.state = [self.lane + t[s] for t, s in zip(self.sure, self.slot)]
-        chance = [np.where(i >= 0, r[s], 0.0) for i, r, s in zip(ids, self.right, self.state)]
-        chance[1] = np.where(ids[0] == ids[1], 0.0, chance[1] * (1 - chance[0]))
-        scale = 0.75 * (1 << TOTAL)
-        return ids, [(c * scale).astype(np.int64) for c in chance]
+        self.slot = [self.at + (a * 5 + b & SLOTS - 1), self.at + a]
+        held = [m[s] for m, s in zip(self.memory, self.slot)]
+        ids = [h >> 2 for h in held]
+        self.state = [self.lane + (h & 3) for h in held]
+        two, one = (r[s] for r, s in zip(self.right, self.state))
+        self.chance = [two, one]
+        one = one * (1 - two) * (ids[0] != ids[1])
+        return ids, [(c * PREDICTED).astype(np.int64) + 1 for c in (two, one)]
 
     def learn(self, ids: list[np.ndarray], actual: np.ndarray) -> None:
         for k in range(2):
             hit = ids[k] == actual
-            right = self.right[k]
-            right[self.state[k]] += (hit - right[self.state[k]]) * 0.04
-            self.sure[k][self.slot[k]] = np.where(hit, np.minimum(self.state[k] - self.lane + 1, 3), 0)
-            self.next[k][self.slot[k]] = actual
-        self.past = [actual.astype(np.int64), self.past[0]]
+            self.right[k][self.state[k]] = self.chance[k] + (hit - self.chance[k]) * 0.04
+            self.memory[k][self.slot[k]] = actual * 4 + np.minimum(self.state[k] - self.lane + 1, 3) * hit
+        self.past = [actual * 2654435761 >> 9 & SLOTS - 1, self.past[0]]
+
+
+def precision(distinct: int) -> int:
+    """Bits of the line on which the frequencies of that many ids are laid out."""
+    return max(16, distinct.bit_length() + 1)
 
 
 def frequencies(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids and where each begins in a line of 2**TOTAL points."""
+    """The distinct ids and where each begins in a line of 2**precision points."""
     names, counts = np.unique(ids, return_counts=True)
-    room = (1 << TOTAL) - LEAST * len(names)
-    ends = np.cumsum(counts) * room // max(1, len(ids)) + LEAST * np.arange(1, len(names) + 1)
+    room = (1 << precision(len(names))) - len(names)
+    ends = np.cumsum(counts) * room // max(1, len(ids)) + np.arange(1, len(names) + 1)
     return names.astype(np.int32), np.concatenate([[0], ends]).astype(np.int64)
 
 
-def encode_blocks(blocks: np.ndarray, sizes: np.ndarray, names: np.ndarray, line: np.ndarray) -> list[bytes]:
-    """Code each row of ``blocks``, of which the first ``sizes`` ids count."""
-    n = len(blocks)
+def shifted(low: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """Move ranges that became narrow on by a word; returns their rows.
+
+    A range across a border of 32 bits ends there, so that no carry can follow.
+    """
+    rows = np.nonzero(width <= LOW32)[0]
+    a, w = low[rows], width[rows]
+    w = np.where((a ^ (a + w - np.uint64(1))) >> WORD != 0, (~a + np.uint64(1)) & LOW32, w)
+    low[rows], width[rows] = a << WORD, w << WORD
+    return rows
+
+
+def encode_blocks(ranks: np.ndarray, line: np.ndarray) -> list[bytes]:
+    """Code each row of ``ranks``, positions in ``line``."""
+    n, bits = len(ranks), precision(len(line) - 1)
     mixer, low, width = Mixer(n), np.zeros(n, np.uint64), np.full(n, ~np.uint64(0))
-    words, count = np.zeros((n, blocks.shape[1] + 4), np.uint32), np.zeros(n, np.int64)
-    rank = np.searchsorted(names, blocks)
-    for i in range(blocks.shape[1]):
-        live = i < sizes
-        actual = blocks[:, i]
+    words, count = np.zeros((n, ranks.shape[1] + 4), np.uint32), np.zeros(n, np.int64)
+    for actual in np.ascontiguousarray(ranks.T):
         ids, (two, one) = mixer.predict()
-        rest = (1 << TOTAL) - two - one
-        lo, hi = line[rank[:, i]] * rest >> TOTAL, line[rank[:, i] + 1] * rest >> TOTAL
-        second, first = (ids[0] == actual) & (two > 0), (ids[1] == actual) & (one > 0)
-        start = np.where(second, 0, np.where(first, two, two + one + lo))
+        known = two + one
+        rest = (1 << TOTAL) - known
+        lo, hi = line[actual] * rest >> bits, line[actual + 1] * rest >> bits
+        second, first = ids[0] == actual, ids[1] == actual
+        start = np.where(second, 0, np.where(first, two, known + lo))
         size = np.where(second, two, np.where(first, one, hi - lo))
         unit = width >> np.uint64(TOTAL)
-        low = np.where(live, low + unit * start.astype(np.uint64), low)
-        width = np.where(live, unit * size.astype(np.uint64), width)
-        rows = np.nonzero(width <= LOW32)[0]
-        if len(rows):
-            a, w = low[rows], width[rows]
-            # A range across a border of 32 bits ends there, so that no carry can follow.
-            w = np.where((a ^ (a + w - np.uint64(1))) >> WORD != 0, (~a + np.uint64(1)) & LOW32, w)
-            words[rows, count[rows]] = a >> WORD
-            count[rows] += 1
-            low[rows], width[rows] = a << WORD, w << WORD
+        low += unit * start.view(np.uint64)
+        width = unit * size.view(np.uint64)
+        top = low >> WORD
+        rows = shifted(low, width)
+        words[rows, count[rows]] = top[rows]
+        count[rows] += 1
         mixer.learn(ids, actual)
     words[np.arange(n), count], words[np.arange(n), count + 1] = low >> WORD, low & LOW32
-    return [words[i, : count[i] + 2].astype("<u4").tobytes() for i in range(n)]
+    # Zeros at the end are read back without being stored.
+    return [np.trim_zeros(row, "b").astype("<u4").tobytes() for row in words]
 
 
-def decode_blocks(data: list[bytes], sizes: np.ndarray, names: np.ndarray, line: np.ndarray) -> np.ndarray:
-    """The ids of each block, as rows; those beyond its size mean nothing."""
-    n, longest = len(data), int(sizes.max())
+def decode_blocks(data: list[bytes], line: np.ndarray) -> np.ndarray:
+    """The ranks of each block, as rows."""
+    n, bits = len(data), precision(len(line) - 1)
     words = np.zeros((n, max(map(len, data)) // 4 + 4), np.uint64)
     for i, block in enumerate(data):
-        words[i, : len(block) // 4] = np.frombuffer(block, "<u4")
+        words[i, : len(block) // 4 + 1] = np.frombuffer(block + bytes(4), "<u4")
     mixer, low, width = Mixer(n), np.zeros(n, np.uint64), np.full(n, ~np.uint64(0))
     ahead, count = words[:, 0] << WORD | words[:, 1], np.full(n, 2)
-    out = np.zeros((n, longest), np.int32)
-    for i in range(longest):
-        live = i < sizes
+    holder = np.repeat(np.arange(len(line) - 1), np.diff(line))
+    out = np.zeros((BLOCK, n), np.int64)
+    for i in range(BLOCK):
         ids, (two, one) = mixer.predict()
-        rest = (1 << TOTAL) - two - one
+        known = two + one
+        rest = (1 << TOTAL) - known
         unit = width >> np.uint64(TOTAL)
-        point = np.minimum(ahead // np.maximum(unit, np.uint64(1)), np.uint64((1 << TOTAL) - 1)).astype(np.int64)
-        # The last id whose stretch, scaled to the rest, begins at or before the point.
-        spot = ((np.maximum(point - two - one, 0) + 1 << TOTAL) - 1) // rest
-        rank = np.searchsorted(line, spot, side="right") - 1
-        rank = np.clip(rank, 0, len(names) - 1)
-        lo, hi = line[rank] * rest >> TOTAL, line[rank + 1] * rest >> TOTAL
-        second = point < two
-        first = ~second & (point < two + one)
-        actual = np.where(second, ids[0], np.where(first, ids[1], names[rank]))
-        start = np.where(second, 0, np.where(first, two, two + one + lo))
-        size = np.where(second, two, np.where(first, one, hi - lo))
-        step = unit * start.astype(np.uint64)
-        low, ahead = np.where(live, low + step, low), np.where(live, ahead - step, ahead)
-        width = np.where(live, unit * size.astype(np.uint64), width)
-        rows = np.nonzero(width <= LOW32)[0]
-        if len(rows):
-            a, w = low[rows], width[rows]
-            w = np.where((a ^ (a + w - np.uint64(1))) >> WORD != 0, (~a + np.uint64(1)) & LOW32, w)
-            low[rows], width[rows] = a << WORD, w << WORD
-            ahead[rows] = ahead[rows] << WORD | words[rows, np.minimum(count[rows], words.shape[1] - 1)]
-            count[rows] += 1
-        out[:, i] = actual
+        point = np.minimum(ahead // np.maximum(unit, np.uint64(1)), np.uint64((1 << TOTAL) - 1)).view(np.int64)
+        # The last rank whose stretch, scaled to the rest, begins at or before the point.
+        # These whole numbers stay below 2**53, so that floats divide them exactly enough.
+        spot = ((np.maximum(point - known, 0) + 1 << bits) - 1) / rest
+        rank = holder[spot.astype(np.int64)]
+        lo, hi = line[rank] * rest >> bits, line[rank + 1] * rest >> bits
+        second, first = point < two, point < known
+        actual = np.where(second, ids[0], np.where(first, ids[1], rank))
+        start = np.where(second, 0, np.where(first, two, known + lo)).view(np.uint64)
+        size = np.where(second, two, np.where(first, one, hi - lo)).view(np.uint64)
+        low += unit * start
+        ahead -= unit * start
+        width = unit * size
+        rows = shifted(low, width)
+        ahead[rows] = ahead[rows] << WORD | words[rows, np.minimum(count[rows], words.shape[1] - 1)]
+        count[rows] += 1
+        out[i] = actual
         mixer.learn(ids, actual)
-    return out
+    return out.T
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -159,13 +169,11 @@ def pack(ids: np.ndarray) -> bytes:
     sizes = np.full(count, BLOCK)
     if count:
         sizes[-1] = len(ids) - BLOCK * (count - 1)
-    rows = np.zeros(count * BLOCK, np.int32)
-    rows[: len(ids)] = ids
-    rows[len(ids) :] = ids[-1] if len(ids) else 0
-    rows, blocks = rows.reshape(count, BLOCK), []
+    # The last block is filled up with its last id, which costs little.
+    rows, blocks = np.pad(ids, (0, count * BLOCK - len(ids)), "edge" if count else "empty").reshape(count, BLOCK), []
     for lo in range(0, count, LANES):
-        blocks += encode_blocks(rows[lo : lo + LANES], sizes[lo : lo + LANES], names, line)
-    sums = [zlib.crc32(rows[i, : sizes[i]].astype("<u4").tobytes()) for i in range(count)]
+        blocks += encode_blocks(np.searchsorted(names, rows[lo : lo + LANES]), line)
+    sums = [zlib.crc32(row.astype("<u4").tobytes(), zlib.crc32(block)) for row, block in zip(rows, blocks)]
     table = np.array([sizes, [len(b) for b in blocks], sums], np.uint32).astype("<u4")
     head = zlib.compress(names.astype("<i4").tobytes() + line[1:].astype("<i4").tobytes())
     return struct.pack("<III", len(names), len(head), count) + head + table.tobytes() + b"".join(blocks)
@@ -181,12 +189,13 @@ def unpack(data: bytes) -> np.ndarray:
     parts = [np.zeros(0, np.int32)]
     for lo in range(0, count, LANES):
         group = range(lo, min(lo + LANES, count))
-        rows = decode_blocks([data[ends[i] - table[1, i] : ends[i]] for i in group], table[0, lo : lo + LANES], names, line)
-        for i, row in zip(group, rows):
-            ids = row[: table[0, i]]
-            if zlib.crc32(ids.astype("<u4").tobytes()) != table[2, i]:
+        blocks = [data[ends[i] - table[1, i] : ends[i]] for i in group]
+        for i, block, row in zip(group, blocks, decode_blocks(blocks, line)):
+            # A damaged block may hold ranks that no id has; its checksum tells.
+            ids = names.take(row, mode="clip")
+            if zlib.crc32(ids.astype("<u4").tobytes(), zlib.crc32(block)) != table[2, i]:
                 raise ValueError(f"damaged block {i}")
-            parts.append(ids)
+            parts.append(ids[: table[0, i]])
     return np.concatenate(parts)
 
 
