@@ -129,6 +129,18 @@ def test_near_vectors_match_all_cosines(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 904))
 
 
+def test_a_large_group_of_near_copies_keeps_its_links(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(6000, 16))
+    x[:5000] = x[0] / np.linalg.norm(x[0]) + rng.normal(size=(5000, 16)) * 0.025
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, vector array<double>, label int")
+    got = {r.vec_id: r.n_links for r in neardup.near_vectors(rows).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(1) - 1
+    found = np.array([got[i] for i in range(len(x))])
+    assert links.sum() > 10_000_000 and (found <= links).all() and found.sum() >= 0.999 * links.sum()
+
+
 def test_shards_hold_equal_bytes(spark, nothing):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 50 + 10).alias("size"), F.when(F.col("id") % 3 > 0, "hot").alias("source"))
     dims = [sharding.category("source"), sharding.magnitude("size")]
