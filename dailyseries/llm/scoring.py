@@ -1,9 +1,10 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Words sit in one restaurant. New words are spelled by a second hierarchy, in which
-the restaurant of the last four bytes shares the dishes of that of the last three,
-and so on down to one for all bytes. Gibbs sweeps reseat the customers of every
-restaurant given the others; predictions are averaged over the later sweeps.
+Every word has a restaurant for the words that follow it. Their tables are customers
+of one restaurant for all words, and its tables are customers of a second hierarchy
+that spells words: the restaurant of the last four bytes shares the dishes of that of
+the last three, and so on down to one for all bytes. Gibbs sweeps reseat the customers
+of every restaurant given the others; predictions are averaged over the later sweeps.
 
 Texts, words and byte sequences are handled in parts of bounded size. Each part
 lists what it needs once, the answers are joined to it, and no table of the whole
@@ -16,6 +17,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ from dailyseries.llm.toxicity import held_out
 END = b"\n"  # stands for the end of a text; no word contains it
 CONTEXT = 4  # bytes that a spelling restaurant looks back
 PAD = b" " * CONTEXT
-TEXT_BYTES = 12_000_000  # text that one task handles
+TEXT_BYTES = 4_000_000  # text that one task handles
+PART_PAIRS = 500_000  # distinct pairs of words that one task seats, on average
 PART_WORDS = 400_000  # distinct words that one task spells
 STRENGTH = 1.0
 DISCOUNT = 0.5  # of the spelling restaurants
@@ -37,6 +40,12 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split() + [END]
 
 
+def pairs(text: str | None) -> list[tuple[int, bytes]]:
+    """Every word after the 64-bit hash of the one before it; the first follows an end."""
+    words = tokens(text)
+    return [(xxhash.xxh64_intdigest(a) - (1 << 63), b) for a, b in zip([END, *words], words)]
+
+
 def tables(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Seat the customers of each dish anew and count its tables.
 
@@ -112,13 +121,13 @@ def sequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def spellings(words: DataFrame) -> DataFrame:
     """(part, gram, chance) for all byte sequences that each part of ``words`` needs.
 
-    ``words`` has part, word and n, its count in training; words of count 0 are
-    spelled but teach nothing.
+    ``words`` has part, word and tables, those it has in the restaurant of all words;
+    words without tables are spelled but teach nothing.
     """
 
     def needs(part: pd.DataFrame) -> pd.DataFrame:
         key, starts = sequences(part["word"].tolist())
-        known = np.repeat((part["n"] > 0).to_numpy(float), np.diff([*starts, len(key)]))
+        known = np.repeat(part["tables"].to_numpy(float), np.diff([*starts, len(key)]))
         gram, at = np.unique(key, return_inverse=True)
         return pd.DataFrame({"part": part["part"].iloc[0], "gram": gram, "guests": np.bincount(at, known).astype(np.int64)})
 
@@ -145,6 +154,64 @@ def spellings(words: DataFrame) -> DataFrame:
     return needed.select("part", "gram").join(seat(root, False), "gram")
 
 
+def seat_words(words: DataFrame, discount: float) -> DataFrame:
+    """Reseat the restaurant of all words; adds ``chance``, that of the word anywhere.
+
+    ``words`` has part, word, n, guests (its tables after other words) and tables. All
+    words with n = 0 are one event and share its chance.
+    """
+    opened = words.agg(F.sum("tables")).first()[0] or 0
+
+    def run(part: pd.DataFrame, chances: pd.DataFrame) -> pd.DataFrame:
+        chances = chances.sort_values("gram")
+        key, starts = sequences(part["word"].tolist())
+        each = np.log(chances["chance"].to_numpy())[np.searchsorted(chances["gram"].to_numpy(), key)]
+        spelled = np.exp(np.add.reduceat(each, starts).clip(-600)) if len(starts) else np.zeros(0)
+        rng = np.random.default_rng(int(part["part"].iloc[0]) if len(part) else 0)
+        guests, fresh = part["guests"].to_numpy(), (STRENGTH + discount * opened) * spelled
+        drawn = [tables(guests, fresh, discount, rng) for _ in range(SWEEPS - BURN_IN)]
+        return part.assign(tables=drawn[-1], seated=np.mean(drawn, axis=0), spelled=spelled)
+
+    schema = "part long, word binary, n long, guests long, tables long, seated double, spelled double"
+    both = words.groupBy("part").cogroup(spellings(words).groupBy("part"))
+    out = written(both.applyInPandas(run, schema), "word-tables")
+    guests, seated, taken = (x or 0 for x in out.agg(
+        F.sum("guests"), F.sum("seated"), F.sum(F.when(F.col("n") > 0, F.col("spelled")))
+    ).first())
+    fresh = STRENGTH + discount * seated
+    known = F.col("guests") - discount * F.col("seated") + fresh * F.col("spelled")
+    chance = F.when(F.col("n") > 0, known).otherwise(fresh * max(1e-9, 1 - taken)) / (STRENGTH + guests)
+    return out.select("part", "word", "n", "guests", "tables", chance.alias("chance"))
+
+
+def seat_followers(found: DataFrame, words: DataFrame, discount: float) -> DataFrame:
+    """(before, word, total, chance, tables) of all pairs, given the chance of each word anywhere.
+
+    Pairs come counted, so a restaurant has one row per distinct word in it; ``total``
+    is the word's count after any word.
+    """
+
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values(["before", "word"])
+        _, room = np.unique(part["before"].to_numpy(), return_inverse=True)
+        n, base = part["n"].to_numpy(), part["base"].to_numpy()
+        rng = np.random.default_rng(int(part["room"].iloc[0]))
+        guests, seated, chance = np.bincount(room, n), (n > 0).astype(np.int64), np.zeros(len(n))
+        for sweep in range(SWEEPS):
+            fresh = (STRENGTH + discount * np.bincount(room, seated))[room] * base
+            if sweep:
+                seated = tables(n, fresh, discount, rng)
+                fresh = (STRENGTH + discount * np.bincount(room, seated))[room] * base
+            if sweep >= BURN_IN:
+                chance += (n - discount * seated + fresh) / (STRENGTH + guests)[room]
+        out = part[["before", "word", "total"]]
+        return out.assign(chance=chance / (SWEEPS - BURN_IN), tables=seated)
+
+    bases = words.select("word", F.col("n").alias("total"), F.col("chance").alias("base"))
+    schema = "before long, word binary, total long, chance double, tables long"
+    return found.join(bases, "word").groupBy("room").applyInPandas(run, schema)
+
+
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text), learning from those where ``training`` holds.
 
@@ -163,46 +230,42 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     def count(part: pd.DataFrame) -> pd.DataFrame:
         seen: Counter = Counter()
         for text, learn in zip(part["text"], part["learn"]):
-            words = tokens(text)
-            seen.update(words if learn else dict.fromkeys(words, 0))
-        return pd.DataFrame({"part": part["part"].iloc[0], "word": list(seen), "n": list(seen.values())})
-
-    needed = written(texts.groupBy("part").applyInPandas(count, "part long, word binary, n long"), "text-words")
-    words = written(needed.groupBy("word").agg(F.sum("n").alias("n")), "words")
+            found = pairs(text)
+            seen.update(found if learn else dict.fromkeys(found, 0))
+        before, word = zip(*seen)
+        return pd.DataFrame({"part": part["part"].iloc[0], "before": before, "word": word, "n": list(seen.values())})
+
+    needed = written(texts.groupBy("part").applyInPandas(count, "part long, before long, word binary, n long"), "text-pairs")
+    found = needed.groupBy("before", "word").agg(F.sum("n").alias("n"))
+    found = written(found, "pairs")
+    once, twice, rows = found.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2), F.count("*")).first()
+    after = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+    found = found.withColumn("room", F.pmod(F.xxhash64("before"), F.lit(-(-rows // PART_PAIRS) + 1)))
+    words = found.groupBy("word").agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("guests"))
+    words = written(words.withColumn("tables", (F.col("n") > 0).cast("long")), "words")
     total, distinct, once, twice, rows = words.agg(
-        F.sum("n"), F.count_if(F.col("n") > 0), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2), F.count("*")
+        F.sum("n"), F.sum("tables"), F.count_if(F.col("guests") == 1), F.count_if(F.col("guests") == 2), F.count("*")
     ).first()
-    total = total or 0
-    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+    total, distinct = total or 0, distinct or 0
+    anywhere = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
     words = words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(-(-rows // PART_WORDS) + 1)))
-
-    def predict(part: pd.DataFrame, chances: pd.DataFrame) -> pd.DataFrame:
-        chances = chances.sort_values("gram")
-        key, starts = sequences(part["word"].tolist())
-        each = np.log(chances["chance"].to_numpy())[np.searchsorted(chances["gram"].to_numpy(), key)]
-        spelled = np.exp(np.add.reduceat(each, starts).clip(-600)) if len(starts) else np.zeros(0)
-        n = part["n"].to_numpy()
-        fresh = (STRENGTH + discount * distinct) * spelled
-        rng = np.random.default_rng(int(part["part"].iloc[0]) if len(part) else 0)
-        seated = np.mean([tables(n, fresh, discount, rng) for _ in range(SWEEPS - BURN_IN)], axis=0)
-        chance = (np.maximum(n - discount * seated, 0) + fresh) / (STRENGTH + total)
-        return pd.DataFrame({"word": part["word"], "n": n, "chance": chance, "spelled": spelled})
-
-    answers = words.groupBy("part").cogroup(spellings(words).groupBy("part"))
-    schema = "word binary, n long, chance double, spelled double"
-    known = written(answers.applyInPandas(predict, schema), "word-chances")
-    taken = known.where("n > 0").agg(F.sum("spelled")).first()[0] or 0.0
-    unknown = (STRENGTH + discount * distinct) * max(1e-9, 1 - taken) / (STRENGTH + total)
-    answers = needed.select("part", "word").join(known.select("word", "n", "chance"), "word")
+    words = words.select("part", "word", "n", "guests", "tables")
+    # The first pass tells each restaurant how many tables the longer contexts send it.
+    words = seat_words(words, anywhere)
+    sent = seat_followers(found, words, after).groupBy("word").agg(F.sum("tables").alias("guests"))
+    words = words.drop("guests", "chance").join(sent, "word").select("part", "word", "n", "guests", "tables")
+    words = seat_words(written(words, "words"), anywhere)
+    known = written(seat_followers(found, words, after).drop("tables"), "pair-chances")
+    answers = needed.select("part", "before", "word").join(known, ["before", "word"])
 
     def score(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        index = dict(zip(answers["word"], range(len(answers))))
-        n = answers["n"].to_numpy()
-        chance = np.log10(np.where(n > 0, answers["chance"].to_numpy(), unknown))
+        index = dict(zip(zip(answers["before"], answers["word"]), range(len(answers))))
+        n = answers["total"].to_numpy()
+        chance = np.log10(answers["chance"].to_numpy())
         base = np.log10((n + 1) / (total + distinct + 1))
         out = []
         for doc, text in zip(part["doc_id"], part["text"]):
-            words = tokens(text)
+            words = pairs(text)
             at = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
             out.append((doc, len(words), int((n[at] > 0).sum()), total, base[at].sum(), chance[at].sum()))
         out = pd.DataFrame(out, columns=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])

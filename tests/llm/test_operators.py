@@ -164,6 +164,14 @@ def test_texts_are_scored_over_the_same_events_as_the_base(docs):
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
 
 
+def test_word_order_counts_in_the_score(spark):
+    usual, shuffled = " ".join(WORDS), " ".join(sorted(WORDS))
+    rows = spark.createDataFrame([(i, usual) for i in range(20)] + [(20, usual), (21, shuffled)], "doc_id long, text string")
+    got = {r.doc_id: r for r in scoring.score_texts(rows, F.col("doc_id") < 20).collect()}
+    assert got[20].base_score == pytest.approx(got[21].base_score)
+    assert got[20].score > got[21].score + 10
+
+
 def test_the_mix_meets_its_targets(docs, nothing):
     sized = docs.withColumn("mix_size", mixing.word_count(F.col("text")))
     got = mixing.mix(sized, block=16).toPandas()
