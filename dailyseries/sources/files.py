@@ -66,13 +66,19 @@ def read_csv_exports(spark: SparkSession, path: str, schema: T.StructType, key:
     Files may order their columns differently: those with one header are read
     together. A byte-order mark and padding around header names are dropped before
     the names are matched to the schema. Empty fields read as NULL, and values are
-    cast to the declared types.
+    cast to the declared types. A file with text but without a header that has every
+    declared column fails the job with its name.
     """
     lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
     names = F.transform(F.split(F.regexp_replace("value", BOM, ""), ","), lambda x: F.trim(F.replace(x, F.lit('"'))))
     wanted = F.array(*[F.lit(f.name) for f in schema.fields])
-    headers = lines.select(names.alias("names"), "file").where(F.size(F.array_except(wanted, "names")) == 0)
-    groups = headers.groupBy("names").agg(F.collect_set("file").alias("files")).collect()
+    header = F.when(F.size(F.array_except(wanted, names)) == 0, names)
+    files = lines.where(F.trim("value") != "").groupBy("file").agg(F.min(header).alias("names"))
+    groups = files.groupBy("names").agg(F.collect_set("file").alias("files")).collect()
+    odd = [unquote(f) for group in groups if group["names"] is None for f in group["files"]]
+    groups = [group for group in groups if group["names"] is not None]
+    if groups and odd:
+        raise ValueError(f"files without all of the columns {[f.name for f in schema.fields]}: {sorted(odd)}")
     parts = []
     for group in groups:
         raw = spark.read.option("header", True).csv([unquote(f) for f in group["files"]])

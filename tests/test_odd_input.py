@@ -106,3 +106,12 @@ def test_a_skipped_line_names_its_first_fault(spark):
     assert sorted((r.line_no, r.failed_column, r.failed_text) for r in got.collect()) == [
         (1, "id", None), (2, "date", "2020-02-30"), (3, "open_price", " "),
     ]
+
+
+def test_a_csv_export_without_a_declared_column_is_named(spark, tmp_path):
+    for station, text in (("a", "day,rain\n1,2\n"), ("b", "day\n1\n")):
+        (tmp_path / f"station={station}").mkdir()
+        (tmp_path / f"station={station}" / "part.csv").write_text(text)
+    schema = T.StructType([T.StructField("day", T.IntegerType()), T.StructField("rain", T.IntegerType())])
+    with pytest.raises(ValueError, match="station=b/part.csv"):
+        read_csv_exports(spark, str(tmp_path), schema, "station")
