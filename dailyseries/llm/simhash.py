@@ -153,10 +153,16 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFr
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest doc_id."""
-    groups = simhash_groups(docs, shingle, radius)
-    kept = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """One row of each near-duplicate group: that with the smallest doc_id, null last.
+
+    Rows are told apart by a number of their own, so doc_id may be null or repeated.
+    """
+    rows = written(docs.withColumn("simhash_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_groups(rows.select(F.col("simhash_row").alias("doc_id"), "text"), shingle, radius)
+    groups = groups.select(F.col("doc_id").alias("simhash_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "simhash_row")).alias("first")
+    kept = groups.join(rows.select("simhash_row", "doc_id"), "simhash_row").groupBy("component_id").agg(first)
+    return rows.join(kept.select("first.simhash_row"), "simhash_row", "left_semi").select(*docs.columns)
 
 
 def simhash_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,12 @@ def test_simhash_groups_match_all_pairs(docs, nothing):
     assert simhash.simhash_groups(nothing).count() == 0
 
 
+def test_different_texts_stay_without_an_id_of_their_own(spark):
+    texts = [" ".join(WORDS), "two other words", "something else again", "two other words"]
+    rows = spark.createDataFrame([(i, t) for i in (None, 7) for t in texts], "doc_id long, text string")
+    assert sorted(simhash.keep_one_per_group(rows).collect()) == sorted((7, t) for t in set(texts))
+
+
 def test_nearest_vectors_match_all_scores(spark):
     rng = np.random.default_rng(1)
     x = np.floor(rng.normal(size=(120, 8)) * 20)
