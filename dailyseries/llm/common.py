@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dailyseries.session import new_work_path
 from dailyseries.sources.tables import table_path
 
+FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables written here
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder."""
@@ -22,7 +26,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_work_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the folders of tables that :func:`written` made and nothing reads any more."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(FOLDERS.pop(table))
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Number of tasks a shuffle of this session is dealt to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def running_start(
