@@ -22,6 +22,7 @@ from dailyseries.llm.common import discard, read, shuffle_tasks, written
 from dailyseries.llm.topk import usable
 
 BLOCK = 4096  # members of a block, at most
+OWNED = 1 << 16  # members of an owner on average, should all prefer one entry
 LIMIT = 1 << 27  # whole numbers are held within this, so that squared distances stay exact
 MEMBERS = "position int, entry int, salt int, n long, total array<long>, ids binary, parts binary"
 PLACED = MEMBERS + ", moved boolean"
@@ -162,7 +163,6 @@ def compress(
     another length than the first one are left out; so are all if ``parts`` does not
     divide that length. Rows may repeat. Columns ``codes`` and ``error`` are replaced.
     """
-    spark = rows.sparkSession
     number: Column = F.transform(vector, lambda x: F.greatest(F.lit(-LIMIT), F.least(F.lit(LIMIT), F.floor(x.cast("double") * scale))).cast("int"))
     kept = rows.drop("codes", "error").where(usable(vector))
     kept = written(kept.select(F.struct("*").alias("own"), number.alias("whole"), F.monotonically_increasing_id().alias("row")), "whole-vectors")
@@ -170,9 +170,8 @@ def compress(
     width = len(seeds[0].whole) if seeds else 0
     seeds = [r.whole for r in seeds if len(r.whole) == width and width and width % parts == 0]
     books = np.array(seeds, np.int64).reshape(len(seeds), parts, width // parts).transpose(1, 0, 2)
-    tasks = shuffle_tasks(spark)
-    salts = -(-tasks // parts)
     fitting = kept.where(F.size("whole") == width) if seeds else kept.where("false")
+    salts = 1 + fitting.count() // OWNED
     tables = [written(settle(first_owners(fitting, books, salts), salts), "members")]
     owned = tables[0]
     for step in range(rounds):
