@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -74,3 +75,16 @@ def running_start(
 def hash_position(*columns: str) -> Column:
     """A repeatable pseudo-random position in [0, 1) for each row."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / F.lit(float(1 << 53))
+
+
+def by_length(texts: Iterable[str | None], characters: int = 4_000_000) -> Iterator[list[str]]:
+    """Consecutive texts in lists of about ``characters`` at most; null reads as empty."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text or "")
+        size += len(part[-1])
+        if size >= characters:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part

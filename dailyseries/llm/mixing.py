@@ -4,12 +4,14 @@ The schedule is a row of slots of equally many words. Slot i sits at the
 fractional part of i times the golden ratio; the source whose stretch of the
 cumulative target weights holds that point fills the slot. Each source's
 documents are shuffled into one stream of words, cut into blocks of the slot
-size, and its r-th slot takes its r-th block. Any stretch of the schedule is
-therefore close to the target mix. Only DataFrame operations are used.
+size, and its r-th slot takes the documents of its r-th block. Any long stretch of
+the schedule is therefore close to the target mix. Only DataFrame operations are used.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,10 +60,9 @@ def source_targets(
 
 
 def schedule(targets: DataFrame, block: int) -> DataFrame:
-    """(source_no, rank) of every slot: rank counts the source's slots from 0.
+    """(source_no, rank, slot) of every slot: rank counts the source's slots from 0.
 
-    The spread points miss a source's share by a few slots at most; surplus ones
-    stay empty and missing ones follow at the end, so each source meets its target.
+    A source's number of slots differs from its share by a few at most, in any stretch.
     """
     spark = targets.sparkSession
     total = targets.agg(F.sum("target")).first()[0] or 0.0
@@ -70,80 +71,78 @@ def schedule(targets: DataFrame, block: int) -> DataFrame:
     spans = targets.withColumn("hi", upto).withColumn("lo", F.coalesce(F.lag("hi").over(ordered), F.lit(0.0)))
     cells = F.sequence(F.floor(F.col("lo") * CELLS), F.least(F.floor(F.col("hi") * CELLS), F.lit(CELLS - 1)))
     spans = spans.where("hi > lo").select("source_no", "lo", "hi", F.explode(cells).alias("cell"))
-    slot = F.col("id")
+    slot = F.col("slot")
     point = F.floor(slot / STEP) * STEP_GOLDEN
     point = (point - F.floor(point)) + (slot % STEP) * GOLDEN
-    slots = spark.range(int(-(-total // block))).withColumn("point", point - F.floor(point))
+    slots = spark.range(int(-(-total // block))).select(F.col("id").alias("slot"))
+    slots = slots.withColumn("point", point - F.floor(point))
     slots = slots.withColumn("cell", F.floor(F.col("point") * CELLS)).join(spans, "cell")
     slots = slots.where("point >= lo and point < hi").withColumn("part", F.floor(slot / RANK_SLOTS))
-    ranked = running_start(slots.select("id", "source_no", "part"), ["source_no"], "part", [slot], F.lit(1), "rank")
-    need = F.ceil(F.col("quota") / block)
-    wanted = targets.select("source_no", F.round("target").cast("long").alias("quota")).withColumn("need", need)
-    have = slots.groupBy("source_no").agg(F.count("*").alias("have"))
-    more = wanted.join(have, "source_no", "left").withColumn("have", F.coalesce("have", F.lit(0)))
-    more = more.where("need > have").select("source_no", F.explode(F.sequence("have", F.col("need") - 1)).alias("rank"))
-    return ranked.select("source_no", "rank").unionByName(more)
+    ranked = running_start(slots.select("slot", "source_no", "part"), ["source_no"], "part", [slot], F.lit(1), "rank")
+    return ranked.select("source_no", "rank", "slot")
+
+
+class Mix(NamedTuple):
+    """``copies``: (row, slot, place) of every copy taken, in the order of slot and place.
+
+    ``sources``: source, source_no, source_size and target, in words.
+    """
+
+    copies: DataFrame
+    sources: DataFrame
 
 
 def mix(
     rows: DataFrame, block: int = 256, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, repeats: int = 2
-) -> DataFrame:
-    """Add ``mix_source_size``, ``mix_target`` and ``mix_taken`` (words) to every row.
+) -> Mix:
+    """Fill the schedule with documents of ``rows``: row (unique), doc_id, source and size.
 
-    ``rows`` needs ``doc_id``, ``source`` and ``mix_size``, its number of words; all
-    other columns are kept, but names beginning with ``mix_`` are reserved. A row
-    is taken ``repeats`` times at most; one without words takes 0. The order of the
-    stream depends on doc_id and size only, so reruns agree. Rows may repeat.
+    A copy belongs to the block that holds its middle, and is taken whole if its source has
+    a slot for that block. Sources therefore miss their targets by a few blocks and half a
+    document at most. A row is taken ``repeats`` times at most; one without words is not
+    taken. The order depends on doc_id and size only, so reruns agree. Rows may repeat.
     """
-    fixed = written(rows.withColumn("mix_row", F.monotonically_increasing_id()), "mix-rows")
-    slim = fixed.select("mix_row", "doc_id", "source", F.col("mix_size").alias("size"))
-    targets = written(source_targets(slim, weights, share, repeats), "mix-targets")
-    goal = targets.select(
-        F.col("source").alias("mix_source"), "source_no",
-        F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"),
-    )
-    same_source = F.col("source").eqNullSafe(F.col("mix_source"))
-    placed = slim.join(goal, same_source).withColumn("place", hash_position("doc_id", "size"))
-    parts = F.ceil((F.col("mix_source_size") + 1) / STREAM_WORDS)
-    placed = placed.withColumn("part", F.floor(F.col("place") * parts)).drop("source", "mix_source")
-    order = [F.col("place"), F.col("doc_id"), F.col("mix_row")]
+    sources = written(source_targets(rows, weights, share, repeats), "mix-targets")
+    known = sources.select(F.col("source").alias("of"), "source_no", "source_size")
+    placed = rows.join(known, F.col("source").eqNullSafe(F.col("of"))).withColumn("at", hash_position("doc_id", "size"))
+    parts = F.ceil((F.col("source_size") + 1) / STREAM_WORDS)
+    placed = placed.withColumn("part", F.floor(F.col("at") * parts)).drop("source", "of")
+    order = [F.col("at"), F.col("doc_id"), F.col("row")]
     stream = running_start(placed, ["source_no"], "part", order, F.col("size"), "start")
     # A document comes round again one source length later.
     turn = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("turn")
     copies = stream.where("size > 0").select("*", turn)
-    copies = copies.withColumn("start", F.col("start") + F.col("turn") * F.col("mix_source_size"))
-    copies = copies.withColumn("end", F.least(F.col("start") + F.col("size"), F.round("mix_target").cast("long")))
-    blocks = F.sequence(F.floor(F.col("start") / block), F.floor((F.col("end") - 1) / block))
-    pieces = copies.where("end > start").select("mix_row", "source_no", "start", "end", F.explode(blocks).alias("rank"))
-    words = F.least("end", (F.col("rank") + 1) * block) - F.greatest("start", F.col("rank") * block)
-    taken = pieces.join(schedule(targets, block), ["source_no", "rank"]).groupBy("mix_row")
-    taken = taken.agg(F.sum(words).alias("mix_taken"))
-    out = fixed.join(taken, "mix_row", "left").withColumn("mix_taken", F.coalesce("mix_taken", F.lit(0)))
-    return out.join(goal.drop("source_no"), same_source).drop("mix_source", "mix_row")
+    middle = F.col("start") + F.col("turn") * F.col("source_size") + F.col("size") / 2
+    copies = copies.select("row", "source_no", middle.alias("place"), F.floor(middle / block).alias("rank"))
+    taken = copies.join(schedule(sources, block), ["source_no", "rank"])
+    return Mix(written(taken.select("row", "slot", "place"), "mix-copies"), sources)
+
+
+def numbered(docs: DataFrame, size: Column) -> DataFrame:
+    """The columns of ``docs`` in ``own``, beside row, doc_id, source and size."""
+    rows = docs.select(F.struct("*").alias("own"), F.monotonically_increasing_id().alias("row"), size.alias("size"))
+    return written(rows.select("own", "row", "own.doc_id", "own.source", "size"), "mix-rows")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself, with the columns of ``docs``: a row per copy taken.
+    """The mix itself: a whole document per copy taken, in slot order, with the columns of ``docs``.
 
-    One document per source can be taken in part; its last copy ends after the
-    words taken from it. Options are those of :func:`mix`.
+    Options are those of :func:`mix`.
     """
-    mixed = mix(docs.withColumn("mix_size", word_count(F.col("text"))), **options).where("mix_taken > 0")
-    times = F.ceil(F.col("mix_taken") / F.col("mix_size")).cast("int")
-    mixed = mixed.select("*", F.explode(F.sequence(F.lit(1), times)).alias("mix_copy"))
-    rest = F.col("mix_taken") - (F.col("mix_copy") - 1) * F.col("mix_size")
-    words = F.regexp_extract_all("text", F.lit(rf"({WORD}[\x20\x09-\x0D]*)"))
-    text = F.when(rest >= F.col("mix_size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, F.lit(1), rest.cast("int")), "")
-    )
-    return mixed.withColumn("text", text).select(*docs.columns)
+    rows = numbered(docs, word_count(F.col("text")))
+    copies = mix(rows.drop("own"), **options).copies
+    mixed = rows.select("own", "row").join(copies, "row").repartitionByRange("slot", "place")
+    return mixed.sortWithinPartitions("slot", "place").select("own.*")
 
 
 def mix_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, repeats counted."""
     docs = read(spark, data_dir, "documents")
-    mixed = mix(docs.select("doc_id", "source", word_count(F.col("text")).alias("mix_size")))
-    return mixed.select(
-        "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
-        F.col("mix_target").alias("target"), F.col("mix_taken").alias("taken"), "source",
-    )
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("words"))
+    rows = numbered(sized, F.col("words")).drop("own")
+    found = mix(rows)
+    times = found.copies.groupBy("row").agg(F.count("*").alias("times"))
+    sources = found.sources.withColumnRenamed("source", "of")
+    rows = rows.join(times, "row", "left").join(sources, F.col("source").eqNullSafe(F.col("of")))
+    taken = F.coalesce("times", F.lit(0)) * F.col("size")
+    return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")

@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailyseries.llm.common import read, written
+from dailyseries.llm.common import read, shuffle_tasks, written
 from dailyseries.llm.components import connected_components
-from dailyseries.llm.simhash import Forest, spark_tasks
+from dailyseries.llm.simhash import Forest
 from dailyseries.llm.topk import usable
 
 LEAF = 512  # vectors that are compared without further splits
@@ -149,7 +149,7 @@ def links(vectors: DataFrame, cosine: float, trees: int) -> DataFrame:
         use = (counts > 0) | (root != np.arange(len(part)))
         return pd.DataFrame({"item": item[use], "other": counts[use], "near": item[root[use]]})
 
-    tasks, pair = spark_tasks(vectors.sparkSession), ["home", "one", "two"]
+    tasks, pair = shuffle_tasks(vectors.sparkSession), ["home", "one", "two"]
     grouped = members.repartition(tasks, *pair).groupBy(*pair)
     return written(grouped.applyInPandas(compare, "item long, other long, near long"), "vector-links")
 

@@ -11,22 +11,20 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from dailyseries.llm.common import read
+from dailyseries.llm.common import by_length, read
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x100000001B3)
 LONG = 48  # characters of a word from which safe cuts are looked for
-BATCH = 5000  # documents encoded together
 TOP = np.uint64(44)
 
 
@@ -263,39 +261,41 @@ def last_merge(name: str, rank: dict[str, int]) -> tuple[str, str] | None:
     return None
 
 
-def encode(docs: DataFrame, model_file: str) -> DataFrame:
-    """Add ``piece_ids`` and ``decoded`` (the text they give back) to each row.
+def encoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
+    """A function from a text column to {piece_ids, exact}; ``exact``: the ids give the text back."""
 
-    The model file is read where the job starts; tasks receive its pieces. A null
-    or empty text has no pieces and decodes to an empty text. Columns of these names
-    are replaced, all others kept.
-    """
-    vocabulary = Vocabulary(model_file)
-    docs = docs.drop("piece_ids", "decoded")
-    added = [T.StructField("piece_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
-    schema = T.StructType(docs.schema.fields + added)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("piece_ids array<int>, exact boolean")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lo in range(0, len(batch), BATCH):
-                part = batch.iloc[lo : lo + BATCH]
-                ids = vocabulary.encode([t or "" for t in part["text"]])
-                yield part.assign(piece_ids=ids, decoded=[vocabulary.decode(i) for i in ids])
+            for texts in by_length(batch):
+                ids = vocabulary.encode(texts)
+                exact = [vocabulary.decode(i) == text for i, text in zip(ids, texts)]
+                yield pd.DataFrame({"piece_ids": ids, "exact": exact})
+
+    return run
+
+
+def decoder(vocabulary: Vocabulary) -> Callable[[Column], Column]:
+    """A function from a column of piece ids to their text; null gives an empty text."""
+
+    @F.pandas_udf("string")
+    def run(ids: pd.Series) -> pd.Series:
+        return pd.Series([vocabulary.decode(np.asarray(i if i is not None else [], np.int64)) for i in ids], dtype=object)
 
-    return docs.mapInPandas(run, schema)
+    return run
 
 
 def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Replace ``text`` by ``n_pieces``, ``piece_ids`` and ``exact`` (the text comes back).
 
-    ``tokenizer_dir`` holds piece_bpe_32k.model; it defaults to $TOKENIZER_DIR.
+    ``tokenizer_dir`` holds piece_bpe_32k.model; it defaults to $TOKENIZER_DIR. The model
+    is read where the job starts, and tasks receive its pieces. Only the text goes to
+    Python, a few million characters at a time. A null or empty text has no pieces.
     """
-    rows = encode(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    kept = [c for c in docs.columns if c not in ("text", "n_pieces", "exact", "piece_ids", "decoded")]
-    return rows.select(
-        *kept, F.size("piece_ids").alias("n_pieces"), "piece_ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"),
-    )
+    vocabulary = Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    kept = [c for c in docs.columns if c not in ("text", "n_pieces", "exact", "piece_ids")]
+    found = docs.select(*kept, encoder(vocabulary)("text").alias("piece_ids"))
+    return found.select(*kept, F.size("piece_ids.piece_ids").alias("n_pieces"), "piece_ids.piece_ids", "piece_ids.exact")
 
 
 def encode_documents_job(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

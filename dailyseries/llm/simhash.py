@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailyseries.llm.common import read, written
+from dailyseries.llm.common import read, shuffle_tasks, written
 from dailyseries.llm.components import connected_components
 
 SEED = 42
@@ -123,15 +123,10 @@ def near_fingerprints(marks: DataFrame, radius: int) -> DataFrame:
                 found = linked(np.asarray(a, np.int64).view(np.uint64), np.asarray(b, np.int64).view(np.uint64), radius)
                 yield pd.DataFrame({"a": found[0].view(np.int64), "b": found[1].view(np.int64)})
 
-    tasks = spark_tasks(marks.sparkSession)
+    tasks = shuffle_tasks(marks.sparkSession)
     return spread.repartition(tasks, "key").select("marks", "other_marks").mapInPandas(run, "a long, b long").distinct()
 
 
-def spark_tasks(spark: SparkSession) -> int:
-    """Number of tasks a shuffle of this session is dealt to."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def simhash_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row of ``docs`` (doc_id, text).
 
@@ -157,12 +152,16 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> Da
 
     Rows are told apart by a number of their own, so doc_id may be null or repeated.
     """
-    rows = written(docs.withColumn("simhash_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = simhash_groups(rows.select(F.col("simhash_row").alias("doc_id"), "text"), shingle, radius)
-    groups = groups.select(F.col("doc_id").alias("simhash_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "simhash_row")).alias("first")
-    kept = groups.join(rows.select("simhash_row", "doc_id"), "simhash_row").groupBy("component_id").agg(first)
-    return rows.join(kept.select("first.simhash_row"), "simhash_row", "left_semi").select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("own"), F.monotonically_increasing_id().alias("row"))
+    rows = written(rows, "numbered-documents")
+    groups = simhash_groups(rows.select(F.col("row").alias("doc_id"), "own.text"), shingle, radius)
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id")
+    groups = written(groups.join(rows.select("row", "own.doc_id"), "row"), "document-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first.row")
+    # Fewer rows go than stay: the texts need no shuffle unless very many go.
+    gone = written(groups.join(kept, "row", "left_anti").select("row"), "near-duplicates")
+    return rows.join(gone, "row", "left_anti").select("own.*")
 
 
 def simhash_job(spark: SparkSession, data_dir: str) -> DataFrame:

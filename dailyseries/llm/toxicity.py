@@ -1,9 +1,9 @@
 """Toxicity scores from weak supervision.
 
 Many weak voters (word lists, patterns, and words or word beginnings found in
-labelled texts) look at a bounded sample of labelled documents. A generative label
-model estimates how accurate each voter is and which voters repeat each other, and
-gives every sampled document a probability of being toxic. A linear classifier
+labelled texts) look at a bounded sample of labelled documents, whose given label is one
+more voter. A generative label model estimates how accurate each voter is and which
+voters repeat each other, and gives every sampled document a probability of being toxic. A linear classifier
 trained on those probabilities then scores whole texts in one pass.
 """
 
@@ -13,12 +13,12 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyseries.llm.common import read
@@ -41,7 +41,7 @@ PATTERNS = {
 }
 WORD = re.compile(r"\w+")
 BEGINNINGS = (3, 5, 7)  # letters of a word's beginning that count as a feature
-LABEL_NOISE = 0.05  # part of the given labels that may be wrong, at most
+TOGETHER = 0.5  # correlation within the classes from which voters share a vote
 CACHE = 300_000  # words whose features a task remembers
 
 
@@ -93,30 +93,27 @@ class Model:
         return out
 
 
-def label_model(votes: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Probability that each row is positive, from 0/1 votes without a known truth.
+def label_model(votes: np.ndarray, rounds: int = 60) -> np.ndarray:
+    """Probability that each row is positive, from 0/1 votes none of which is the truth.
 
-    Expectation-maximisation over voters that fire at their own rate in either
-    class. A voter that correlates with others within the classes counts for less,
-    so that several forms of one hint aren't taken for several hints. The first
-    voter anchors which class is the positive one.
+    Expectation-maximisation: how often each voter fires in either class is estimated from
+    how the voters agree, the first one's too, which only says where to start. Voters that
+    still go together within the classes share one vote between them, so that several forms
+    of one hint aren't taken for several hints.
     """
     belief = 0.05 + 0.9 * votes[:, 0]
     share = np.ones(votes.shape[1])
-    positive = votes[:, 0].mean()
-    prior = np.log(positive / (1 - positive))
     for step in range(rounds):
         mass = np.array([1 - belief, belief])
         rate = (mass @ votes + 0.1) / (mass.sum(axis=1, keepdims=True) + 1)
         if step % 10 == 5:
             rest = votes - (rate[0] + belief[:, None] * (rate[1] - rate[0]))
             size = np.sqrt((rest**2).sum(axis=0)) + 1e-9
-            repeated = np.clip((rest.T @ rest) / np.outer(size, size), 0, 1)
-            share = 1 / repeated.sum(axis=1).clip(1)
-        rate[:, 0] = min(rate[0, 0], LABEL_NOISE), max(rate[1, 0], 1 - LABEL_NOISE)
-        hit = np.log(rate[1] / rate[0])
-        miss = np.log((1 - rate[1, 0]) / (1 - rate[0, 0]))
-        odds = prior + votes @ (hit * share) + (1 - votes[:, 0]) * miss
+            together = (rest.T @ rest) / np.outer(size, size)
+            share = 1 / np.where(together >= TOGETHER, together, 0).sum(axis=1).clip(1)
+        hit, miss = np.log(rate[1] / rate[0]), np.log((1 - rate[1]) / (1 - rate[0]))
+        prior = np.log(belief.mean() / (1 - belief.mean()))
+        odds = prior + votes @ (hit * share) + (1 - votes) @ (miss * share)
         belief = 1 / (1 + np.exp(-odds.clip(-30, 30)))
     return belief
 
@@ -192,18 +189,15 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000, found: int = 200
     return Model(columns, weights, bias)
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``toxicity`` (0 to 1) to each row of ``docs``, from its whole ``text``.
+def scorer(model: Model) -> Callable[[Column], Column]:
+    """A function from a text column to its toxicity, from 0 to 1. Only the text goes to Python."""
 
-    Texts go to Python tasks with the other columns; a column of that name is replaced.
-    """
-    schema = docs.drop("toxicity").schema.add("toxicity", "double")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("double")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield batch.assign(toxicity=model.score(batch["text"]))
+            yield pd.Series(model.score(batch))
 
-    return docs.drop("toxicity").mapInPandas(run, schema)
+    return run
 
 
 def training_labels(labels: DataFrame) -> DataFrame:
@@ -219,16 +213,14 @@ def held_out(column: str, parts: int, part: int):
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents scored below one half."""
     model = fit(docs, training_labels(labels))
-    marked = docs.withColumn("toxicity_row", F.struct(*docs.columns))
-    text = marked.select("toxicity_row", "text")
-    return score(text, model).where("toxicity < 0.5").select("toxicity_row.*")
+    return docs.where(scorer(model)("text") < 0.5)
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     docs = read(spark, data_dir, "documents")
     model = fit(docs, training_labels(read(spark, data_dir, "labels")))
-    scored = score(docs.select("doc_id", "text"), model)
+    scored = docs.select("doc_id", scorer(model)("text").alias("toxicity"))
     return scored.select(
         "doc_id", held_out("doc_id", 5, 0).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),

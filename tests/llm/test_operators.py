@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -110,12 +111,22 @@ def test_archives_give_back_every_page(spark, tmp_path):
 
 
 def test_toxicity_finds_held_out_labels(spark, test_data_root):
-    folder = os.path.join(test_data_root, "sf0.01")
+    folder = os.path.join(test_data_root, "sf0.1")
     scored = toxicity.toxicity_job(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
-    right = scored.where("held_out").agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0]
-    assert right > 0.9
-    empty = toxicity.score(spark.createDataFrame([(None,), ("",)], "text string"), toxicity.Model({}, np.zeros(11), -2.0))
-    assert all(0 <= r.toxicity < 0.5 for r in empty.collect())
+    found = {r.toxic: r.share for r in scored.where("held_out").groupBy("toxic").agg(F.avg("predicted").alias("share")).collect()}
+    assert found[1] >= 0.9 and found[0] <= 0.005
+    blank = toxicity.scorer(toxicity.Model({}, np.zeros(11), -2.0))("text")
+    assert all(0 <= r[0] < 0.5 for r in spark.createDataFrame([(None,), ("",)], "text string").select(blank).collect())
+
+
+def test_the_label_model_does_not_take_the_first_voter_for_the_truth():
+    rng = np.random.default_rng(4)
+    truth = rng.random(4000) < 0.3
+    fires = [(0.8, 0.1)] + [(0.7, 0.05)] * 6  # chance in the positive and in the negative class
+    votes = np.stack([np.where(truth, rng.random(4000) < hit, rng.random(4000) < miss) for hit, miss in fires], axis=1)
+    votes = np.hstack([votes, votes[:, 1:2].repeat(4, axis=1)]).astype(float)  # one hint in five forms
+    found = toxicity.label_model(votes) > 0.5
+    assert (found == truth).mean() > 0.97 > (votes[:, 0] == truth).mean()
 
 
 def test_near_vectors_match_all_cosines(spark):
@@ -178,14 +189,34 @@ def test_word_order_counts_in_the_score(spark):
     assert got[20].score > got[21].score + 10
 
 
-def test_the_mix_meets_its_targets(docs, nothing):
-    sized = docs.withColumn("mix_size", mixing.word_count(F.col("text")))
-    got = mixing.mix(sized, block=16).toPandas()
-    assert len(got) == len(TEXTS) and (got.mix_taken <= 2 * got.mix_size).all()
-    by_source = got.groupby(got.source.fillna("~"))
-    assert (by_source.mix_taken.sum() - by_source.mix_target.first()).abs().max() <= 1
-    assert by_source.mix_target.first().sum() == pytest.approx(1.5 * got.mix_size.sum())
-    mixed = mixing.mixed_documents(docs, block=16)
-    assert mixed.columns == docs.columns
-    assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == got.mix_taken.sum()
+@pytest.fixture(scope="module")
+def sources(spark):
+    """Three sources, one with most rows, and documents of 1 to 400 words; made up for the test."""
+    rows = [(i, ["hot", "hot", "hot", "b", None][i % 5], " ".join(["w"] * (i * i % 97 + 1 if i % 50 else 400)), i) for i in range(900)]
+    return spark.createDataFrame(rows, "doc_id long, source string, text string, slot long")
+
+
+def test_the_mix_meets_its_targets_with_whole_documents(sources, nothing):
+    mixed = mixing.mixed_documents(sources, block=16)
+    assert mixed.columns == sources.columns
+    texts = {r.doc_id: r.text for r in sources.collect()}
+    got = mixed.collect()
+    assert all(r.text == texts[r.doc_id] and r.slot == r.doc_id for r in got)
+    times = Counter(r.doc_id for r in got)
+    assert max(times.values()) <= 2
+    words = {s: sum(len(r.text.split()) for r in got if r.source == s) for s in ("b", "hot", None)}
+    size = {s: sum(len(r.text.split()) for r in sources.collect() if r.source == s) for s in words}
+    # Weights 3, 1, 2 of 150 %: "b" and the null source are full at twice their size, "hot" takes the rest.
+    total = 1.5 * sum(size.values())
+    target = {"b": 2 * size["b"], None: 2 * size[None]}
+    target["hot"] = total - sum(target.values())
+    assert all(abs(words[s] - target[s]) <= 200 + 4 * 16 for s in words)
     assert mixing.mixed_documents(nothing).count() == 0
+
+
+def test_every_stretch_of_the_mix_follows_the_schedule(sources):
+    got = [(r.source, len(r.text.split())) for r in mixing.mixed_documents(sources, block=16).collect()]
+    share = sum(n for s, n in got if s == "hot") / sum(n for _, n in got)
+    for lo in range(0, len(got) - 300, 150):
+        part = got[lo : lo + 300]
+        assert sum(n for s, n in part if s == "hot") / sum(n for _, n in part) == pytest.approx(share, abs=0.1)
