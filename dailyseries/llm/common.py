@@ -26,7 +26,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     and values that depend on how rows were split stay fixed.
     """
     path = new_work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     FOLDERS[table] = path
     return table
