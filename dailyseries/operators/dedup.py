@@ -20,9 +20,13 @@ def _any_null(keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
 
-def flag_first_per_key(df: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+def flag_first_per_key(
+    df: DataFrame, keys: Sequence[str], position: str, seen: DataFrame | None = None
+) -> DataFrame:
     """Add ``_is_first``: whether the row has the smallest ``position`` of its key.
 
+    No row of a key in ``seen`` (one row per key met earlier) is a first one.
+
     ``position`` must be unique within a key. Rows whose key has a NULL part get
     NULL. The winners are joined back on key and position together, which spreads
     evenly over tasks however skewed the keys are.
@@ -31,8 +35,10 @@ def flag_first_per_key(df: DataFrame, keys: Sequence[str], position: str) -> Dat
         df.filter(~_any_null(keys))
         .groupBy(*keys)
         .agg(F.min(position).alias(position))
-        .select(*keys, position, F.lit(True).alias(FIRST_FLAG))
     )
+    if seen is not None:
+        firsts = firsts.join(seen.select(*keys), list(keys), "left_anti")
+    firsts = firsts.select(*keys, position, F.lit(True).alias(FIRST_FLAG))
     no_null_key = ~_any_null(keys)
     flagged = df.join(firsts, [*keys, position], "left").select(*df.columns, FIRST_FLAG)
     return flagged.withColumn(

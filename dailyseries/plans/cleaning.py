@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyseries.functions import (
@@ -111,6 +111,21 @@ def with_parsed_fields(raw: DataFrame) -> DataFrame:
     )
 
 
+def broken_rule() -> Column:
+    """The first rule but the one on repeated days that a parsed record breaks, or NULL."""
+    measures = DECIMAL_FIELDS + INTEGER_FIELDS
+    any_missing = reduce(lambda a, b: a | b, [_parsed_col(f).isNull() for f in measures])
+    any_negative = reduce(lambda a, b: a | b, [_parsed_col(f) < 0 for f in measures])
+    close, high, low = _parsed_col("GiaDongCua"), _parsed_col("GiaCaoNhat"), _parsed_col("GiaThapNhat")
+    return (
+        F.when(_parsed_col("date").isNull(), F.lit("invalid_date"))
+        .when(any_missing, F.lit("invalid_number"))
+        .when(any_negative, F.lit("negative_value"))
+        .when(high < low, F.lit("high_below_low"))
+        .when((close < low) | (close > high), F.lit("close_out_of_range"))
+    )
+
+
 def with_reject_reason(
     raw: DataFrame,
     keys: Sequence[str] = ("symbol",),
@@ -127,26 +142,9 @@ def with_reject_reason(
     filters on the reason refer to stored values instead of repeating the
     parsing.
     """
-    flagged = flag_first_per_key(with_parsed_fields(raw), [*keys, "Ngay"], position)
-    if seen is not None:
-        earlier = seen.select(*keys, "Ngay").withColumn("_seen", F.lit(False))
-        flagged = flagged.join(earlier, [*keys, "Ngay"], "left").withColumn(
-            FIRST_FLAG, F.when(F.col("_seen").isNotNull(), F.lit(False)).otherwise(F.col(FIRST_FLAG))
-        ).drop("_seen")
-    parsed = flagged
-    measures = DECIMAL_FIELDS + INTEGER_FIELDS
-    any_missing = reduce(lambda a, b: a | b, [_parsed_col(f).isNull() for f in measures])
-    any_negative = reduce(lambda a, b: a | b, [_parsed_col(f) < 0 for f in measures])
-    close, high, low = _parsed_col("GiaDongCua"), _parsed_col("GiaCaoNhat"), _parsed_col("GiaThapNhat")
-    reason = (
-        F.when(F.col(FIRST_FLAG) == F.lit(False), F.lit("duplicate_date"))
-        .when(_parsed_col("date").isNull(), F.lit("invalid_date"))
-        .when(any_missing, F.lit("invalid_number"))
-        .when(any_negative, F.lit("negative_value"))
-        .when(high < low, F.lit("high_below_low"))
-        .when((close < low) | (close > high), F.lit("close_out_of_range"))
-    )
-    return parsed.withColumn(REASON, reason).drop(FIRST_FLAG)
+    flagged = flag_first_per_key(with_parsed_fields(raw), [*keys, "Ngay"], position, seen)
+    duplicate = F.when(F.col(FIRST_FLAG) == F.lit(False), F.lit("duplicate_date"))
+    return flagged.withColumn(REASON, F.coalesce(duplicate, broken_rule())).drop(FIRST_FLAG)
 
 
 def rejected_quotes(

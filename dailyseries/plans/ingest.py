@@ -9,6 +9,8 @@ input, and the clean rows are upserted into the stored quote table by id.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from dailyseries.sources.pages import (
 from dailyseries.sources.tables import QUOTE_FIELDS, QUOTES_STORE, read_table
 
 
-def crawl_pages(pages: DataFrame) -> DataFrame:
+def crawl_pages(pages: DataFrame, frontier: DataFrame | None = None) -> DataFrame:
     """Page-level view: one row per crawl and page with what flattening decides.
 
     Adds ``parsed``, ``good``, ``kept`` (the page is before the crawl's first
@@ -36,21 +38,28 @@ def crawl_pages(pages: DataFrame) -> DataFrame:
     The pages are partitioned by crawl once; deduplication and the per-crawl
     window both use that partitioning. A crawl has at most its history length
     divided by the page size pages, so a window partition stays small.
+
+    ``frontier`` (crawl_id, next_page, records) tells how far crawls were flattened
+    before; ``pages`` then holds their pages from ``next_page`` on.
     """
     deduped = distinct_pages(pages.repartition("crawl_id"))
     parsed = deduped.withColumn("parsed", parse_payload(F.col("payload")))
+    if frontier is not None:
+        parsed = parsed.join(frontier.select("crawl_id", "next_page", "records"), "crawl_id", "left")
+    done = F.lit(0) if frontier is None else F.coalesce(F.col("next_page") - 1, F.lit(0))
+    earlier = F.lit(0) if frontier is None else F.coalesce("records", F.lit(0))
     by_crawl = Window.partitionBy("crawl_id")
     ordered = by_crawl.orderBy("page_index")
     rn = F.row_number().over(ordered)
     staged = parsed.withColumn("good", is_good(F.col("parsed"))).withColumn("_rn", rn)
-    failing = ~F.col("good") | (F.col("page_index") != F.col("_rn"))
+    failing = ~F.col("good") | (F.col("page_index") != F.col("_rn") + done)
     staged = staged.withColumn("first_bad", F.min(F.when(failing, F.col("_rn"))).over(by_crawl))
     kept = F.col("first_bad").isNull() | (F.col("_rn") < F.col("first_bad"))
     staged = staged.withColumn("kept", kept).withColumn(
         "n_records", F.when(F.col("kept"), F.size(records(F.col("parsed")))).otherwise(F.lit(0))
     )
     before = F.sum("n_records").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    return staged.withColumn("records_before", F.coalesce(before, F.lit(0)).cast("bigint"))
+    return staged.withColumn("records_before", (earlier + F.coalesce(before, F.lit(0))).cast("bigint"))
 
 
 def flatten_pages(pages: DataFrame, with_fetched_at: bool = False) -> DataFrame:
@@ -59,8 +68,12 @@ def flatten_pages(pages: DataFrame, with_fetched_at: bool = False) -> DataFrame:
     ``record_pos`` is the record's 0-based position in its crawl. With
     ``with_fetched_at`` the page's landing time is kept as ``fetched_at``.
     """
-    kept = crawl_pages(pages).filter("kept")
-    extra = ["fetched_at"] if with_fetched_at else []
+    return page_records(crawl_pages(pages), ["fetched_at"] if with_fetched_at else [])
+
+
+def page_records(staged: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """One row per record of the kept pages of :func:`crawl_pages`; ``extra`` page columns are carried."""
+    kept = staged.filter("kept")
     exploded = kept.select(
         "crawl_id",
         "symbol",

@@ -73,6 +73,8 @@ QUOTES_RAW = _struct(
 QUOTE_PAGES = _struct(
     ("crawl_id", L), ("symbol", S), ("page_index", I), ("fetched_at", TS), ("payload", S)
 )
+# Responses of crawls that land over days or weeks; read by a stream only.
+PAGE_LANDINGS = _struct(("landing_id", L), *[(f.name, f.dataType) for f in QUOTE_PAGES.fields])
 WEATHER_RAW = _struct(
     ("station", S),
     ("time", S),

@@ -2,10 +2,9 @@
 
 Within a symbol, records arrive in landing order. A record is a duplicate when
 its day text was seen before, in this micro-batch (an earlier position) or in
-any earlier one. The seen day texts are a table under the output folder, one
-folder per micro-batch holding the day texts that batch saw first; a batch
-reads the folders of earlier batches only, so re-running a batch after a stop
-gives the same result.
+any earlier one. The seen day texts are a table under the output folder, in
+buckets by a hash of symbol and day text. A batch reads and replaces only the
+buckets its own days fall into, and compares one row per day with them.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from dailyseries.plans.cleaning import REASON, to_clean_quotes, with_reject_reas
 from dailyseries.session import new_work_path
 from dailyseries.sources.tables import CLEAN_QUOTE, QUOTES_RAW
 from dailyseries.streaming.common import batch_path, read_batches, run_available, table_stream
+from dailyseries.streaming.kept import KeptTables
 
 CLEAN, REJECTED, SEEN = "clean", "rejected", "seen"
 SEEN_SCHEMA = T.StructType(
@@ -29,10 +29,16 @@ SEEN_SCHEMA = T.StructType(
 REJECTED_SCHEMA = T.StructType(QUOTES_RAW.fields + [T.StructField(REASON, T.StringType(), True)])
 
 
+def seen_days(out: str) -> KeptTables:
+    return KeptTables(out, {SEEN: (SEEN_SCHEMA, ["symbol", "Ngay"])})
+
+
 def clean_quote_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Judge one micro-batch against the day texts seen before it and write the results."""
-    spark = batch.sparkSession
-    seen = read_batches(spark, os.path.join(out, SEEN), SEEN_SCHEMA, before=batch_id)
+    tables = seen_days(out)
+    if tables.finished(batch.sparkSession, batch_id):
+        return
+    seen = tables.touched(SEEN, batch.where("Ngay is not null"), batch_id)
     judged = with_reject_reason(batch, ["symbol"], "source_pos", seen=seen).persist()
     try:
         clean = to_clean_quotes(judged.filter(F.col(REASON).isNull()), "source_pos")
@@ -42,7 +48,7 @@ def clean_quote_batch(batch: DataFrame, batch_id: int, out: str) -> None:
         first_seen = judged.filter(
             F.col("Ngay").isNotNull() & (F.coalesce(F.col(REASON), F.lit("")) != F.lit("duplicate_date"))
         ).select("symbol", "Ngay")
-        first_seen.write.mode("overwrite").parquet(batch_path(os.path.join(out, SEEN), batch_id))
+        tables.replace(batch_id, {SEEN: seen.unionByName(first_seen)})
     finally:
         judged.unpersist()
 

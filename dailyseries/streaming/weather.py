@@ -10,13 +10,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dailyseries.functions import iso_date, iso_week
+from dailyseries.operators.dedup import latest_per_key
 from dailyseries.operators.sums import exact_sum
 from dailyseries.plans.weather import clean_weather
 from dailyseries.session import new_work_path
 from dailyseries.sources.tables import CLEAN_WEATHER
-from dailyseries.streaming.common import BATCH, batch_path, read_batches, run_available, table_stream
+from dailyseries.streaming.common import run_available, table_stream
+from dailyseries.streaming.kept import KeptTables
 
 WEEKLY = "weekly"
+WEEK_KEY = ["station", "year", "week"]
 WEEKLY_SCHEMA = T.StructType(
     [
         T.StructField("station", T.StringType(), True),
@@ -27,6 +30,10 @@ WEEKLY_SCHEMA = T.StructType(
 )
 
 
+def weekly_table(out: str) -> KeptTables:
+    return KeptTables(out, {WEEKLY: (WEEKLY_SCHEMA, WEEK_KEY)})
+
+
 def start_clean_weather(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Clean each landed row on its own and append it to Parquet files at ``out``.
 
@@ -53,9 +60,8 @@ def start_weekly_rainfall(stream: DataFrame, out: str, checkpoint: str, trigger:
 
     There is no watermark: a row landing months late still updates its week.
     The state holds one running sum per station week, so it grows with the
-    number of stations and weeks, not with the rows. After each micro-batch
-    the complete table is written to the batch's folder under ``out``; the
-    newest folder is the current table.
+    number of stations and weeks, not with the rows. A micro-batch brings only the
+    weeks that changed, and only their buckets of the weekly table are written again.
     """
     date = iso_date("time")
     weekly = (
@@ -65,25 +71,25 @@ def start_weekly_rainfall(stream: DataFrame, out: str, checkpoint: str, trigger:
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(os.path.join(out, WEEKLY), batch_id))
-
-    writer = (
-        weekly.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-    )
+        # Counted first, as the stream's sums are only saved if the batch is computed.
+        changed = batch.persist()
+        changed.count()
+        try:
+            if not tables.finished(batch.sparkSession, batch_id):
+                stored = tables.touched(WEEKLY, changed, batch_id).withColumn("newer", F.lit(0))
+                both = stored.unionByName(changed.withColumn("newer", F.lit(1)))
+                tables.replace(batch_id, {WEEKLY: latest_per_key(both, WEEK_KEY, [F.col("newer")])})
+        finally:
+            changed.unpersist()
+
+    tables = weekly_table(out)
+    writer = weekly.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def weekly_rainfall_output(spark: SparkSession, out: str) -> DataFrame:
-    """The newest complete weekly table."""
-    tables = read_batches(spark, os.path.join(out, WEEKLY), WEEKLY_SCHEMA)
-    newest = tables.agg(F.max(BATCH).alias(BATCH))
-    return (
-        tables.join(newest, BATCH, "left_semi")
-        .drop(BATCH)
-        .orderBy("station", "year", "week")
-    )
+    """The weekly table after the last micro-batch."""
+    return weekly_table(out).current(spark, WEEKLY).orderBy(*WEEK_KEY)
 
 
 def stream_clean_weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
