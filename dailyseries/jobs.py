@@ -39,6 +39,11 @@ REPORTS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], bool]] = {
     "crawl_gap_report": (ingest.crawl_gap_report_job, False),
     "revised_quotes": (quotes.revised_quotes_job, False),
     "yearly_performance": (charts.yearly_performance_job, False),
+    "trend_crossings": (charts.trend_crossings_job, False),
+    "index_beta": (charts.index_beta_job, False),
+    "dry_spells": (weather.dry_spells_job, False),
+    "daily_weather_series": (weather.daily_weather_series_job, False),
+    "audit_stored_quotes": (loads.audit_stored_quotes_job, False),
     "station_coverage": (weather.station_coverage_job, True),
     "weather_monthly_anomaly": (weather.weather_monthly_anomaly_job, False),
 }
@@ -89,6 +94,8 @@ def run_load_batches(
     See :func:`dailyseries.plans.loads.apply_load_batches`. Returns the accepted and
     skipped line counts.
     """
+    if version in complete_versions(spark, out_dir):
+        print(f"version {version} is complete already; nothing was loaded, its counts follow")
     store, batches = read_table(spark, data_dir, "quotes_store"), read_table(spark, data_dir, "quote_loads")
     log = loads.apply_load_batches(store, batches, out_dir, version, previous)
     counts = log.agg({"accepted": "sum", "skipped": "sum"}).first()
@@ -104,6 +111,7 @@ def run_ingest(spark: SparkSession, data_dir: str, out_dir: str, version: str) -
     """
     complete = complete_versions(spark, out_dir)
     if version in complete:
+        print(f"version {version} is complete already; nothing was ingested")
         return
     if complete:
         store = read_version(spark, out_dir, complete[-1], SCHEMAS["quotes_store"])
@@ -123,10 +131,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=[*REPORTS, "clean_quotes", "clean_weather", "load_batches", "ingest", "search"])
     parser.add_argument("data_dir")
     parser.add_argument("out_dir")
-    parser.add_argument("--version", default="v1", help="store version written by load_batches and ingest")
+    parser.add_argument("--version", help="name of the store version that load_batches and ingest write; each load needs its own")
     parser.add_argument("--previous", help="store version load_batches starts from; default: the newest")
-    parser.add_argument("--contains", default="06/2019", help="day text the search job looks for")
+    parser.add_argument("--contains", default="", help="day text the search job looks for, such as 06/2019 or 2024-07")
+    parser.add_argument("--table", choices=["quotes", "weather"], default="quotes", help="what the search job searches")
     args = parser.parse_args(argv)
+    if args.job in ("load_batches", "ingest") and not args.version:
+        parser.error(f"{args.job} needs --version, a name no earlier load had")
     from dailyseries.session import build_session
 
     spark = build_session(f"dailyseries-{args.job}")
@@ -139,7 +150,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "ingest":
         run_ingest(spark, args.data_dir, args.out_dir, args.version)
     elif args.job == "search":
-        exports.export_quote_search(spark, args.data_dir, args.out_dir, contains=args.contains)
+        search = exports.export_quote_search if args.table == "quotes" else exports.export_weather_search
+        search(spark, args.data_dir, args.out_dir, contains=args.contains)
     else:
         print(run_report(spark, args.job, args.data_dir, args.out_dir))
 

@@ -30,14 +30,16 @@ def category_share(
     keys: Sequence[str] = (),
     count_name: str = "rows",
     places: int = 2,
+    with_null: bool = False,
 ) -> DataFrame:
-    """Row count and percent per series and category; NULL categories are left out.
+    """Row count and percent per series and category.
 
+    Rows with a NULL category are left out, or form one of their own if ``with_null``.
     ``groupBy().count()`` combines partial counts on the map side, so a series
     holding a large share of all rows does not load one task.
     """
     counted = (
-        df.filter(F.col(category).isNotNull())
+        df.filter(F.col(category).isNotNull() | F.lit(with_null))
         .groupBy(*keys, category)
         .agg(F.count(F.lit(1)).alias(count_name))
     )

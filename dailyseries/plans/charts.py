@@ -88,6 +88,50 @@ def yearly_performance(clean: DataFrame) -> DataFrame:
     )
 
 
+def trend_crossings(clean: DataFrame, margin: float = 1e-6) -> DataFrame:
+    """Days on which a symbol's 50-row mean close crosses its 200-row mean, up or down.
+
+    Means closer than ``margin`` take no side, so that rounding makes no signal.
+    """
+    apart = F.col("ma_50") - F.col("ma_200")
+    side = F.when(apart >= margin, "up").when(apart <= -margin, "down")
+    sided = moving_averages(clean).withColumn("signal", side).where("signal is not null")
+    before = F.lag("signal").over(Window.partitionBy("symbol").orderBy("date", _position()))
+    crossed = sided.withColumn("_before", before).where("signal != _before")
+    return crossed.select("id", "symbol", "date", "signal", "close_price", "ma_50", "ma_200")
+
+
+def daily_returns(clean: DataFrame) -> DataFrame:
+    """(symbol, date, previous, gain): the adjusted close against that of the symbol's day before.
+
+    Of several rows for one day the first landed counts. There is no return on a first day
+    or after a price of 0. The window holds one row per day of a symbol.
+    """
+    first = F.min(F.struct(_position().alias("at"), F.col("adjusted_price").alias("price")))
+    days = clean.groupBy("symbol", "date").agg(first["price"].alias("price"))
+    by_day = Window.partitionBy("symbol").orderBy("date")
+    gain = F.try_divide("price", F.lag("price").over(by_day)) - 1
+    return days.select("symbol", "date", F.lag("date").over(by_day).alias("previous"), gain.alias("gain")).where("gain is not null")
+
+
+def index_beta(clean: DataFrame, index: str = "VNX") -> DataFrame:
+    """How strongly each symbol's daily returns follow the market index, per year.
+
+    Returns are paired if both span the same two days. The index has one row per day, so
+    Spark sends it to all tasks as long as it is small.
+    """
+    returns = daily_returns(clean)
+    market = returns.where(F.col("symbol") == index).select("date", "previous", F.col("gain").alias("market"))
+    pairs = returns.where(F.col("symbol") != index).join(market, ["date", "previous"])
+    varies = {c: F.min(c) < F.max(c) for c in ("gain", "market")}
+    sxy, sxx, syy = (f("gain", "market") for f in (F.regr_sxy, F.regr_sxx, F.regr_syy))
+    return pairs.groupBy("symbol", F.year("date").alias("year")).agg(
+        F.count("*").alias("days"),
+        F.when(varies["market"], F.try_divide(sxy, sxx)).alias("beta"),
+        F.when(varies["market"] & varies["gain"], F.try_divide(sxy, F.sqrt(sxx) * F.sqrt(syy))).alias("correlation"),
+    )
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_quotes(read_table(spark, data_dir, "quotes_raw"))
 
@@ -110,3 +154,13 @@ def candles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_performance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly return and deepest fall per symbol."""
     return yearly_performance(_clean(spark, data_dir))
+
+
+def trend_crossings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend signals of every symbol."""
+    return trend_crossings(_clean(spark, data_dir))
+
+
+def index_beta_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly beta and correlation of every symbol with the market index."""
+    return index_beta(_clean(spark, data_dir))

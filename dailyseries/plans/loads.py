@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dailyseries.functions import decimal_number, integer_number, iso_date
+from dailyseries.functions import decimal_number, integer_number, iso_date, nan_to_null
 from dailyseries.operators.dedup import latest_per_key
 from dailyseries.operators.upsert import last_row_per_key, upsert
 from dailyseries.plans.duckdb_sql import integer, iso_day, num
@@ -194,6 +194,31 @@ def latest_stored_quote(store: DataFrame) -> DataFrame:
     return latest_per_key(store, ["symbol"], [F.col("date"), F.col("id")]).select(*cols)
 
 
+PRICES = ["close_price", "adjusted_price", "open_price", "high_price", "low_price"]
+
+
+def audit_stored_quotes(store: DataFrame) -> DataFrame:
+    """Stored rows whose values the cleaner would have rejected, once per fault.
+
+    The loader checks no values and turns empty ones into 0. No comparison with NaN holds.
+    """
+    decimals = [*PRICES, "matched_value", "agreed_value"]
+    number = {m: nan_to_null(m) for m in decimals} | {m: F.col(m) for m in INTEGER_MEASURES}
+    close, high, low = number["close_price"], number["high_price"], number["low_price"]
+    faults = {
+        "zero_price": [number[m] == 0 for m in PRICES],
+        "negative_value": [n < 0 for n in number.values()],
+        "high_below_low": [high < low],
+        "close_out_of_range": [close < low, close > high],
+        "not_finite": [F.isnan(m) | (F.abs(m) == float("inf")) for m in decimals],
+        "repeated_day": [F.col("ids") > 1],
+    }
+    days = store.groupBy("symbol", "date").agg(F.count("*").alias("ids"))
+    found = F.array(*[F.when(F.greatest(*[F.coalesce(t, F.lit(False)) for t in [*tests, F.lit(False)]]), f) for f, tests in faults.items()])
+    judged = store.join(days, ["symbol", "date"]).select("*", F.explode(F.array_compact(found)).alias("fault"))
+    return judged.select("id", "fault", "symbol", "date", "close_price", "high_price", "low_price", "loaded_at")
+
+
 def write_jdbc(
     df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, batch_size: int = 10000
 ) -> int:
@@ -240,3 +265,8 @@ def quote_load_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_stored_quote_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current price view: the latest stored quote per symbol."""
     return latest_stored_quote(read_table(spark, data_dir, "quotes_store"))
+
+
+def audit_stored_quotes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Faulty values in the stored quotes after all waiting loads."""
+    return audit_stored_quotes(load_quote_batches_job(spark, data_dir))

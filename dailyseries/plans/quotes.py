@@ -199,6 +199,17 @@ def move_share(raw: DataFrame) -> DataFrame:
     return category_share(labelled, "move", ["symbol"]).select("symbol", "move", "percent")
 
 
+def share_chart(stored: DataFrame) -> DataFrame:
+    """(symbol, move, percent) of a stored dataset with ``symbol`` and ``move``, for the share chart.
+
+    Percentages it holds already, under any spelling of ``percent``, are used as they are.
+    Otherwise its rows are counted, those without a move as a category of their own.
+    """
+    own = next((c for c in stored.columns if c.lower() == "percent"), None)
+    shares = stored if own else category_share(stored, "move", ["symbol"], with_null=True)
+    return shares.select("symbol", "move", F.col(own or "percent").alias("percent"))
+
+
 def parse_change_text(raw: DataFrame) -> DataFrame:
     """Each raw row with its change text split into value and percent."""
     value, percent = change_parts("ThayDoi")

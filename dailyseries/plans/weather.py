@@ -34,6 +34,8 @@ from dailyseries.plans.duckdb_sql import as_decimal, iso_day, nan_null, pyround
 from dailyseries.plans.duckdb_sql import exact_mean as sql_mean
 from dailyseries.plans.duckdb_sql import exact_sum as sql_sum
 from dailyseries.plans.quotes import WEEK_YEARS, search_by_text
+from dailyseries.session import new_work_path
+from dailyseries.sources.files import write_parquet
 from dailyseries.sources.tables import WEATHER_MEASURES, WEATHER_UNUSED, read_table
 
 # Range the weather fetch selects, inclusive.
@@ -412,6 +414,47 @@ def weather_latest_revision(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_clean_days(raw: DataFrame) -> DataFrame:
+    """One clean row per station and day, from the latest landed revision."""
+    return _dated(clean_weather(weather_latest_revision(raw)))
+
+
+def dry_spells(raw: DataFrame) -> DataFrame:
+    """Every run of consecutive days without rain per station, with its length in days.
+
+    A day without a row ends a run. The window holds a station's days, at most one row each.
+    """
+    dry = latest_clean_days(raw).where("prcp = 0").select("station", "date")
+    number = F.row_number().over(Window.partitionBy("station").orderBy("date"))
+    # Along a run, date and row number grow together.
+    runs = dry.withColumn("run", F.date_sub("date", number)).groupBy("station", "run")
+    return runs.agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").alias("days")
+    ).drop("run")
+
+
+def daily_weather_series(raw: DataFrame) -> DataFrame:
+    """A row for every day from a station's first to its last, gaps in temperature filled.
+
+    A missing temperature lies on the line between the nearest known ones before and after
+    it; without both it stays NULL. Rain and wind are not guessed. The windows hold a
+    station's calendar days.
+    """
+    known = latest_clean_days(raw).select("station", "date", F.lit(True).alias("observed"), *WEATHER_MEASURES)
+    span = known.groupBy("station").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    days = span.select("station", F.explode(F.sequence("first", "last")).alias("date"))
+    days = days.join(known, ["station", "date"], "left")
+    by_day = Window.partitionBy("station").orderBy("date")
+    upto, onward = by_day.rowsBetween(Window.unboundedPreceding, 0), by_day.rowsBetween(0, Window.unboundedFollowing)
+    filled = []
+    for m in ("tavg", "tmin", "tmax"):
+        point = F.when(F.col(m).isNotNull(), F.struct("date", F.col(m).alias("value")))
+        a, b = F.last(point, True).over(upto), F.first(point, True).over(onward)
+        way, step = F.date_diff(b["date"], a["date"]), F.date_diff(F.col("date"), a["date"])
+        filled.append(F.coalesce(m, a["value"] + (b["value"] - a["value"]) * step / way).alias(m))
+    return days.select("station", "date", F.coalesce("observed", F.lit(False)).alias("observed"), *filled, "prcp", "wspd")
+
+
 # Jobs over a data folder.
 
 
@@ -518,3 +561,15 @@ def search_weather_by_date_job(
 ) -> DataFrame:
     """Raw weather whose day text matches, newest first (default: July 2024)."""
     return search_by_text(prepare_weather(_raw(spark, data_dir)), "time", exact, contains)
+
+
+def dry_spells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of dry days per station."""
+    return dry_spells(_raw(spark, data_dir))
+
+
+def daily_weather_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gap-free daily series per station, written as a table and read back."""
+    series, path = daily_weather_series(_raw(spark, data_dir)), new_work_path(spark, "daily_weather_series")
+    write_parquet(series, path)
+    return spark.read.schema(series.schema).parquet(path)
