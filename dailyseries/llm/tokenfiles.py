@@ -203,11 +203,13 @@ def tokenize(texts: list[str], tokenizer: Tokenizer, end: int) -> tuple[np.ndarr
     """Ids of all texts, each closed by ``end``, and how many each text has.
 
     A byte-level tokenizer always starts a new piece at a space before a character
-    that is none, so each distinct stretch between such spaces is encoded once.
+    that is none, so each distinct stretch between such spaces is encoded once. Texts that
+    hold an added token, such as an end-of-text mark, are encoded whole.
     """
     index, docs = Numbering(), []
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     for text in texts:
-        first, *rest = SPLIT.split(text)
+        first, *rest = [text] if any(token in text for token in added) else SPLIT.split(text)
         docs.append(np.fromiter(map(index.__getitem__, [first.encode("utf-8", "replace"), *rest, None]), np.int32, len(rest) + 2))
     own = [k.decode() if isinstance(k, bytes) else f" {k}" for k in index if k is not None]
     found = [e.ids for e in tokenizer.encode_batch_fast(own, add_special_tokens=False)]
@@ -236,7 +238,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end: in
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
         names, ids, sizes = [], [], []
         for batch in batches:
             got = tokenize([t or "" for t in batch["text"]], tokenizer, end)

@@ -19,7 +19,7 @@ from dailyseries.llm import archives, mixing, neardup, pieces, scoring, sharding
 DOCS = "doc_id long, text string, source string, lang string, mark string"
 # Texts are made up; among them are null, empty, blank and very long ones, copies and odd characters.
 WORDS = "the old grey cat sat near a warm stove while rain fell on roofs and nobody spoke for hours".split()
-TEXTS = [None, "", " \n\t ", "word", "x" * 5000, "ñandú 日本語 😀 <|endoftext|>", "a  b   c \n d", " ".join(WORDS) * 400]
+TEXTS = [None, "", " \n\t ", "word", "x" * 5000, "ñandú 日本語 😀 <|endoftext|>", "a  b   c \n d", "x  <|endoftext|>  y <|endoftext|>", " ".join(WORDS) * 400]
 TEXTS += [" ".join(WORDS[i:] + WORDS[:i]) for i in range(17)] + [" ".join(WORDS).upper()] * 3
 
 
@@ -39,7 +39,6 @@ def test_token_files_give_back_the_ids(docs, nothing, tmp_path):
     folder = f"file://{tmp_path}/out"
     got = tokenfiles.read_token_files(tokenfiles.write_token_files(docs, folder, file), folder).orderBy("doc_id").collect()
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     start = 0
     for row, text in zip(got, TEXTS, strict=True):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
