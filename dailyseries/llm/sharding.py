@@ -36,7 +36,8 @@ def kd_shards(rows: DataFrame, size: str, dimensions: list[Column], tie: list[st
     ``dimensions`` are coordinates in [0, 1]; ``size`` is a positive weight. Rows
     with equal coordinates are ordered by a hash of ``tie``, so a value that holds
     a large part of all rows is cut like any other. Rows equal in ``tie`` too stay
-    together. Columns named ``_...`` are reserved. An empty table stays empty.
+    together. Columns ``shard`` and ``slot`` are replaced, names that begin with ``_``
+    are reserved. An empty table stays empty.
 
     The driver receives one row per open node, at most ``shards``; the cuts that
     are broadcast have the same bound.
@@ -45,7 +46,8 @@ def kd_shards(rows: DataFrame, size: str, dimensions: list[Column], tie: list[st
     spare = F.shiftrightunsigned(F.xxhash64(*tie), 64 - CELL)
     cells = [F.floor(F.least(F.greatest(d, F.lit(0.0)), F.lit(1.0)) * ((1 << CELL) - 1)) for d in dimensions]
     keys = F.array(*[F.shiftleft(c, CELL).bitwiseOR(spare) for c in cells])
-    placed = written(rows.withColumn("_keys", keys).withColumn("_node", F.lit(1).cast("long")), "shard-points")
+    placed = rows.withColumn("_keys", keys).withColumn("_node", F.lit(1).cast("long")).drop("shard", "slot")
+    placed = written(placed, "shard-points")
     leaves = {1: shards}
     while any(n > 1 for n in leaves.values()):
         cuts = _medians(placed.select("_node", "_keys", F.col(size).alias("_size")), leaves, len(dimensions))

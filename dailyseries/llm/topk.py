@@ -70,9 +70,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     Both tables have vec_id and ``vector``, an array of whole numbers as doubles.
     Only vectors of a query's own length are compared with it. Rows with the query's
     own vec_id are no candidates. Rows with null vec_id take no part. A query without
-    candidates gives no row; repeated queries and vectors count once.
+    candidates gives no row. Repeated queries and vectors count once; of several vectors
+    with one vec_id the least counts, compared component by component.
     """
-    vectors, queries = (t.where("vec_id is not null").dropDuplicates(["vec_id", "vector"]) for t in (vectors, queries))
+    vectors, queries = (
+        t.where("vec_id is not null").groupBy("vec_id").agg(F.min("vector").alias("vector")) for t in (vectors, queries)
+    )
     shards, blocks = packed(vectors, "shard"), packed(queries, "block")
     # Blocks go to the shards by number; neither side is gathered or broadcast whole.
     count = (shards.agg(F.max("shard_no")).first()[0] or 0) + 1

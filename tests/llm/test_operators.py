@@ -96,6 +96,12 @@ def test_nearest_vectors_match_all_scores(spark):
     assert got == expected
 
 
+def test_a_repeated_id_stands_for_one_vector(spark):
+    rows = spark.createDataFrame([(0, [2.0]), (0, [1.0])] + [(i, [float(i)]) for i in range(1, 8)], "vec_id long, vector array<double>")
+    got = topk.nearest(rows, rows.where("vec_id = 0"), 3).collect()
+    assert [tuple(r) for r in sorted(got)] == [(0, 1, 7, 7), (0, 2, 6, 6), (0, 3, 5, 5)]
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     pages = [(1, "u", "<p>a</p>"), (2, "u v", "<p>a</p>"), (3, None, None), (4, "w", ""), (5, "x", "é\r\n\r\n" * 9000), (6, "x", "b")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
@@ -157,8 +163,8 @@ def test_a_large_group_of_near_copies_keeps_its_links(spark):
     assert links.sum() > 10_000_000 and (found <= links).all() and found.sum() >= 0.999 * links.sum()
 
 
-def test_shards_hold_equal_bytes(spark, nothing):
-    rows = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 50 + 10).alias("size"), F.when(F.col("id") % 3 > 0, "hot").alias("source"))
+def test_shards_hold_equal_bytes(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 50 + 10).alias("size"), F.when(F.col("id") % 3 > 0, "hot").alias("source"), F.lit("old").alias("shard"))
     dims = [sharding.category("source"), sharding.magnitude("size")]
     got = sharding.kd_shards(rows, "size", dims, ["doc_id"], 7).toPandas()
     sizes = got.groupby("shard")["size"].sum()
@@ -166,6 +172,11 @@ def test_shards_hold_equal_bytes(spark, nothing):
     assert all(sorted(s) == list(range(len(s))) for _, s in got.groupby("shard")["slot"])
 
 
+def test_no_rows_need_no_shards(nothing):
+    rows = nothing.select("doc_id", F.lit(1).cast("long").alias("size"))
+    assert sharding.kd_shards(rows, "size", [sharding.magnitude("size")], ["doc_id"], 7).count() == 0
+
+
 def test_texts_are_scored_over_the_same_events_as_the_base(docs):
     got = {r.doc_id: r for r in scoring.score_texts(docs, F.col("doc_id") % 5 != 0).collect()}
     counts: dict = {}
