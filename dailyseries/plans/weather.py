@@ -25,9 +25,7 @@ from dailyseries.operators import (
     exact_sum,
     group_extremes,
     latest_per_key,
-    pair_extremes,
     pairwise_correlation,
-    rows_at_value,
 )
 from dailyseries.operators.sums import DECIMAL_TYPE
 from dailyseries.plans.duckdb_sql import as_decimal, iso_day, nan_null, pyround
@@ -260,25 +258,29 @@ def yearly_temperature_extremes(clean: DataFrame) -> DataFrame:
 def yearly_temperature_extreme_dates(clean: DataFrame) -> DataFrame:
     """Each year's hottest and coldest rows per station, ties and repeats kept.
 
-    m hot rows and n cold rows give m x n rows. The extreme value is part of
-    the join key, so a large station-year spreads over tasks by value.
+    m hot rows and n cold rows give m x n rows. One pass over the rows counts them per
+    day and temperature; all that follows works on those days, of which a year has few.
     """
-    keys = ["station", "year"]
-    dated = clean.select(
-        "station", iso_date("time").alias("date"), "tmax", "tmin"
-    ).withColumn("year", F.year("date")).filter(F.col("year").isNotNull())
-    ext = group_extremes(dated, keys, "tmax", "tmin", "hot", "cold")
-    hot = rows_at_value(dated, ext.select(*keys, F.col("hot").alias("tmax")), keys, "tmax")
-    cold = rows_at_value(dated, ext.select(*keys, F.col("cold").alias("tmin")), keys, "tmin")
-    return (
-        pair_extremes(
-            hot.select(*keys, F.col("date").alias("hot_date"), "tmax"),
-            cold.select(*keys, F.col("date").alias("cold_date"), "tmin"),
-            keys,
-        )
-        .select("station", "year", "hot_date", "tmax", "cold_date", "tmin")
-        .orderBy("station", "year", "hot_date", "cold_date")
+    keys, date = ["station", "year"], iso_date("time")
+    # Heat is the negative of cold, so that the greatest value is the extreme of both.
+    sides = F.array(
+        F.struct(F.lit("hot").alias("side"), F.col("tmax").alias("value"), F.col("tmax").alias("degree")),
+        F.struct(F.lit("cold").alias("side"), F.col("tmin").alias("value"), (-F.col("tmin")).alias("degree")),
     )
+    rows = clean.select("station", F.year(date).alias("year"), date.alias("date"), F.inline(sides))
+    days = rows.where("year is not null and value is not null").groupBy(*keys, "side", "date", "value", "degree")
+    days = days.agg(F.count("*").cast("int").alias("times"))
+    top = F.max("degree").over(Window.partitionBy(*keys, "side"))
+    days = days.withColumn("top", top).where("degree = top")
+
+    def ends(side: str) -> Column:
+        repeated = F.array_repeat(F.struct("date", "value"), F.col("times"))
+        return F.flatten(F.collect_list(F.when(F.col("side") == side, repeated))).alias(side)
+
+    both = days.groupBy(*keys).agg(ends("hot"), ends("cold"))
+    both = both.select(*keys, "cold", F.inline("hot").alias("hot_date", "tmax"))
+    both = both.select(*keys, "hot_date", "tmax", F.inline("cold").alias("cold_date", "tmin"))
+    return both.orderBy("station", "year", "hot_date", "cold_date")
 
 
 def _dated(clean: DataFrame) -> DataFrame:
