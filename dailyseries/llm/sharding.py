@@ -8,12 +8,10 @@ shards. Only DataFrame operations are used.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailyseries.llm.common import read, running_start, written
+from dailyseries.llm.common import discard, read, running_start, written
 
 CELL = 20  # bits of a coordinate; as many more break ties
 BINS = 4096
@@ -39,77 +37,82 @@ def kd_shards(rows: DataFrame, size: str, dimensions: list[Column], tie: list[st
     together. Columns ``shard`` and ``slot`` are replaced, names that begin with ``_``
     are reserved. An empty table stays empty.
 
-    The driver receives one row per open node, at most ``shards``; the cuts that
-    are broadcast have the same bound.
+    The driver receives one row per open node, at most ``shards``. The cuts found so
+    far are constants of the next pass, so every pass is one scan of the coordinates.
     """
-    spark = rows.sparkSession
     spare = F.shiftrightunsigned(F.xxhash64(*tie), 64 - CELL)
     cells = [F.floor(F.least(F.greatest(d, F.lit(0.0)), F.lit(1.0)) * ((1 << CELL) - 1)) for d in dimensions]
     keys = F.array(*[F.shiftleft(c, CELL).bitwiseOR(spare) for c in cells])
-    placed = rows.withColumn("_keys", keys).withColumn("_node", F.lit(1).cast("long")).drop("shard", "slot")
-    placed = written(placed, "shard-points")
-    leaves = {1: shards}
+    placed = written(rows.withColumn("_keys", keys).drop("shard", "slot"), "shard-points")
+    points = placed.select("_keys", F.col(size).alias("_size"))
+    leaves, tree = {1: shards}, {}
     while any(n > 1 for n in leaves.values()):
-        cuts = _medians(placed.select("_node", "_keys", F.col(size).alias("_size")), leaves, len(dimensions))
+        cuts = _medians(points.withColumn("_node", leaf(tree)), leaves, len(dimensions))
         if not cuts:
             break
-        table = small_table(spark, cuts, "_node long, _dim int, _cut long")
-        placed = placed.join(F.broadcast(table), "_node", "left").withColumn(
-            "_node",
-            F.when(F.col("_cut").isNull(), F.col("_node")).otherwise(
-                F.col("_node") * 2 + (F.col("_keys")[F.col("_dim")] >= F.col("_cut")).cast("long")
-            ),
-        )
-        placed = placed.drop("_dim", "_cut")
-        for node, *_ in cuts:
+        tree |= cuts
+        for node in cuts:
             n = leaves.pop(node)
             leaves[2 * node], leaves[2 * node + 1] = n // 2, n - n // 2
     # Leaves from left to right: compare their paths as binary fractions.
     order = sorted(leaves, key=lambda node: node / (1 << node.bit_length()))
-    names = small_table(spark, [(node, i) for i, node in enumerate(order)], "_node long, shard int")
-    placed = placed.join(F.broadcast(names), "_node").drop("_node", "_keys")
-    count = placed.groupBy("shard").agg(F.ceil(F.count("*") / SLOT_ROWS).alias("_parts"))
+    shard = by_node({node: i for i, node in enumerate(order)}, leaf(tree), "int")
+    sharded = written(placed.withColumn("shard", shard).drop("_keys"), "shards")
+    discard(placed)
+    count = sharded.groupBy("shard").agg(F.ceil(F.count("*") / SLOT_ROWS).alias("_parts"))
     place = F.shiftrightunsigned(F.xxhash64(*tie), 11) / F.lit(float(1 << 53))
-    placed = placed.join(F.broadcast(count), "shard").withColumn("_place", place)
+    placed = sharded.join(F.broadcast(count), "shard").withColumn("_place", place)
     placed = placed.withColumn("_part", F.floor(F.col("_place") * F.col("_parts")))
     numbered = running_start(placed, ["shard"], "_part", [F.col("_place")], F.lit(1), "slot")
     return numbered.drop("_part", "_parts", "_place")
 
 
-def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A few rows as a DataFrame that the JVM builds from one literal."""
-    names = [column.split()[0] for column in schema.split(", ")]
-    text = json.dumps([dict(zip(names, row)) for row in rows])
-    kind = ", ".join(column.replace(" ", ": ") for column in schema.split(", "))
-    return spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{kind}>>")))
+def by_node(values: dict[int, float], node: Column, kind: str) -> Column:
+    """The value of a row's ``node``, from a constant array; null for nodes without one."""
+    listed = ", ".join(str(values.get(i, "null")) for i in range(max(values, default=0) + 1))
+    return F.get(F.expr(f"cast(array({listed}) as array<{kind}>)"), node)
+
+
+def leaf(tree: dict[int, tuple[int, int]]) -> Column:
+    """The node that a row's ``_keys`` lead to from node 1 down; ``tree`` has (dimension, cut) by node."""
+
+    def down(node: Column, _: Column) -> Column:
+        key = F.get("_keys", by_node({k: dim for k, (dim, _) in tree.items()}, node, "int"))
+        right = key >= by_node({k: cut for k, (_, cut) in tree.items()}, node, "long")
+        return F.when(right.isNull(), node).otherwise(node * 2 + right.cast("long"))
+
+    levels = max(tree, default=0).bit_length()
+    root = F.lit(1).cast("long")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(levels)), root, down) if levels else root
 
 
-def _medians(placed: DataFrame, leaves: dict[int, int], dims: int) -> list[tuple[int, int, int]]:
-    """(node, dimension, cut) for each node that still has several leaves."""
-    spark = placed.sparkSession
+def _medians(points: DataFrame, leaves: dict[int, int], dims: int) -> dict[int, tuple[int, int]]:
+    """(dimension, cut) of each node that still has several leaves."""
     spans = [f(F.col("_keys")[i]).alias(f"{n}{i}") for i in range(dims) for n, f in (("lo", F.min), ("hi", F.max))]
-    nodes = placed.groupBy("_node").agg(F.sum("_size").alias("total"), *spans).collect()
+    nodes = points.groupBy("_node").agg(F.sum("_size").alias("total"), *spans).collect()
     search = {}
     for r in nodes:
         node, n = r["_node"], leaves[r["_node"]]
         if n > 1:
             dim = max(range(dims), key=lambda i: r[f"hi{i}"] - r[f"lo{i}"])
             search[node] = (dim, r[f"lo{dim}"], r[f"hi{dim}"], r["total"] * (n // 2) / n)
-    cuts = []
+    cuts = {}
     while search:
         # The part of a node's range in which its median lies shrinks by BINS a pass.
         open_ = [(k, d, lo, -(-(hi - lo + 1) // BINS), float(aim)) for k, (d, lo, hi, aim) in search.items()]
-        table = small_table(spark, open_, "_node long, _dim int, _lo long, _width long, _aim double")
+        dim, low, width, aims = ({row[0]: row[i] for row in open_} for i in range(1, 5))
+        node = F.col("_node")
         bins = (
-            placed.join(F.broadcast(table), "_node")
-            .withColumn("_at", F.col("_keys")[F.col("_dim")] - F.col("_lo"))
+            points.withColumn("_at", F.get("_keys", by_node(dim, node, "int")) - by_node(low, node, "long"))
             .where(F.col("_at") >= 0)
+            .withColumn("_width", by_node(width, node, "long"))
             .withColumn("_bin", F.expr("_at div _width"))
             .where(F.col("_bin") < BINS)
-            .groupBy("_node", "_aim", "_bin")
+            .groupBy("_node", "_bin")
             .agg(F.sum("_size").alias("bytes"), F.count("*").alias("rows"))
-            .groupBy("_node", "_aim")
+            .groupBy("_node")
             .agg(F.array_sort(F.collect_list(F.struct("_bin", "bytes", "rows"))).alias("bins"))
+            .withColumn("_aim", by_node(aims, node, "double"))
         )
         # The first bin at whose end the node's left part has what it should.
         nothing = F.named_struct(*map(F.lit, ("bin", -1, "before", 0, "bytes", 0, "rows", 0)))
@@ -130,7 +133,7 @@ def _medians(placed: DataFrame, leaves: dict[int, int], dims: int) -> list[tuple
             start = lo + at["bin"] * width
             if width == 1 or at["rows"] <= 1 or at["bytes"] < 0.0005 * aim / leaves[node]:
                 after = at["before"] + at["bytes"] - aim < aim - at["before"]
-                cuts.append((node, dim, start + width if after else start))
+                cuts[node] = dim, start + width if after else start
                 del search[node]
             else:
                 search[node] = (dim, start, start + width - 1, aim - at["before"])
