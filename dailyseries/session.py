@@ -14,23 +14,25 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``. On a local
-    master with no setting, a fresh temporary folder is chosen and set, so that
-    small runs and tests work; on a cluster the setting is required, because a
-    machine-local folder is not visible to every executor.
+    It is the folder the cluster names in ``spark.checkpoint.dir``, else the one
+    given to ``SparkContext.setCheckpointDir``. On a local master with neither, a
+    fresh temporary folder is chosen and set, so that small runs and tests work; on
+    a cluster one of them is required, because a machine-local folder is not visible
+    to every executor.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         return configured.rstrip("/")
+    chosen = spark.sparkContext.getCheckpointDir()
+    if chosen:
+        return chosen
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder shared by all executors"
         )
-    folder = tempfile.mkdtemp(prefix="dailyseries-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="dailyseries-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
@@ -38,12 +40,6 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write to the shared work folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(work_dir(spark))
-
-
 def build_session(app_name: str = "dailyseries", master: str | None = None) -> SparkSession:
     """A session configured for the jobs: adaptive execution with skew handling.
 
