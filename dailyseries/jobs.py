@@ -78,10 +78,11 @@ def run_clean_quotes(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 
 def run_clean_weather(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Clean the raw weather and write it as Parquet, CSV and JSON."""
+    """Clean the raw weather and write it as Parquet, in one folder per year, CSV and JSON."""
     clean = weather.clean_weather_job(spark, data_dir)
-    write_parquet(clean, os.path.join(out_dir, "clean_weather"))
-    clean = spark.read.parquet(os.path.join(out_dir, "clean_weather"))
+    path = os.path.join(out_dir, "clean_weather")
+    weather.write_by_year(clean, path)
+    clean = spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
     write_csv(clean, os.path.join(out_dir, "clean_weather_csv"))
     write_json(clean, os.path.join(out_dir, "clean_weather_json"))
 

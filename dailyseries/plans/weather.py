@@ -151,6 +151,9 @@ WITH d AS (SELECT DISTINCT station, {iso_day('time', True)} AS date FROM weather
 SELECT *, CASE WHEN days_expected > 0 THEN days_present / days_expected END AS share FROM c"""
 
 
+YEAR = "year"  # folders of weather stored by year
+
+
 def _filled(c: str) -> Column:
     return F.col(c).isNotNull()
 
@@ -380,6 +383,27 @@ def temperature_rain_pairs(clean: DataFrame) -> DataFrame:
     )
 
 
+def write_by_year(rows: DataFrame, path: str) -> None:
+    """Overwrite a table of rows with a ``time`` at ``path``, in one folder per year.
+
+    Rows whose time names no day share a folder. Read back, the table has a column
+    ``year``, by which :func:`within_days` finds the folders it needs.
+    """
+    dated = rows.withColumn(YEAR, F.year(iso_date_or_midnight("time")))
+    dated.hint("rebalance", F.col(YEAR)).write.mode("overwrite").partitionBy(YEAR).parquet(path)
+
+
+def within_days(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows whose time is an ISO day from ``start`` to ``end``, both included.
+
+    Of a table stored by :func:`write_by_year`, only the folders of those years are read.
+    """
+    first, last = F.to_date(F.lit(start)), F.to_date(F.lit(end))
+    if YEAR in rows.columns:
+        rows = rows.filter(F.col(YEAR).between(F.year(first), F.year(last))).drop(YEAR)
+    return rows.filter(iso_date("time").between(first, last))
+
+
 def weather_by_station_list(
     raw: DataFrame,
     stations: DataFrame,
@@ -392,9 +416,7 @@ def weather_by_station_list(
     Spark picks the join by the measured size of the station list.
     """
     ids = stations.filter(F.col("country") == F.lit(country)).select("station").distinct()
-    date = iso_date("time")
-    in_range = date.between(F.to_date(F.lit(start)), F.to_date(F.lit(end)))
-    return raw.filter(in_range).join(ids, "station", "left_semi")
+    return within_days(raw, start, end).join(ids, "station", "left_semi")
 
 
 def weather_latest_revision(raw: DataFrame) -> DataFrame:
