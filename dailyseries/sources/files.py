@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,9 +24,9 @@ from dailyseries.sources.pages import numbers_as_strings
 BOM = "﻿"
 
 
-def _series_key(key: str) -> F.Column:
+def _series_key(key: str, file: str = "_metadata.file_path") -> F.Column:
     """The value of the ``<key>=<value>`` folder in a row's file path."""
-    return F.url_decode(F.regexp_extract(F.col("_metadata.file_path"), f"/{key}=([^/]+)/", 1))
+    return F.url_decode(F.regexp_extract(F.col(file), f"/{key}=([^/]+)/", 1))
 
 
 def read_json_array_files(
@@ -35,28 +35,50 @@ def read_json_array_files(
     fields: Sequence[str],
     key: str,
     position: str = "file_pos",
+    indent: int = 4,
 ) -> DataFrame:
     """One row per record of JSON array files: ``key``, ``position``, ``fields``.
 
-    Each file is read whole (an array cannot be split), a leading byte-order
-    mark is dropped, and the array is parsed with a declared schema of STRING
-    fields; ``position`` is the record's 0-based index in its array. Number
-    tokens keep their literal text. A file must fit in one task, so landing
-    many files (one per series or per crawl) is what spreads the work. A file
-    that is not such an array fails the job with its name.
+    Files are split over tasks between records: a line break, ``indent`` spaces and
+    ``},`` end a record, as JSON text has no line breaks inside strings. An array
+    written without such lines is read whole by one task. Records are parsed with a
+    declared schema of STRING fields, number tokens keep their literal text, and a
+    leading byte-order mark is dropped. ``position`` is the record's 0-based index in
+    its array. A file that is not a complete array of records fails the job with its
+    name; one without any bytes has no records.
     """
-    record = T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in fields]))
-    texts = spark.read.text(path, wholetext=True).select(
-        _series_key(key).alias(key), F.col("value"), F.col("_metadata.file_path").alias("_file")
+    pieces = spark.read.text(path, lineSep="\n" + " " * indent + "},").select(
+        "value",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    # Pieces of one block have consecutive ids, so counts per block give every position.
+    closes = F.rtrim("value", F.lit(" \r\n\t")).endswith("]")
+    blocks = pieces.groupBy("_file", "_block").agg(
+        F.min("_id").alias("_first"), F.count("*").alias("_count"), F.max_by(closes, "_id").alias("_closed")
     )
-    body = F.regexp_replace(F.col("value"), f"^{BOM}", "")
-    wrapped = F.concat(F.lit('{"rows":'), numbers_as_strings(body), F.lit(',"end":"end"}'))
+    file = Window.partitionBy("_file").orderBy("_block")
+    whole = file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = blocks.select(
+        "_file", "_block", "_first",
+        (F.sum("_count").over(file) - F.col("_count")).alias("_before"),
+        F.sum("_count").over(whole).alias("_pieces"),
+        F.last("_closed").over(whole).alias("_closed"),
+    )
+    placed = pieces.join(blocks, ["_file", "_block"]).withColumn("_at", F.col("_before") + F.col("_id") - F.col("_first"))
+    body = F.regexp_replace("value", f"^{BOM}", "")
+    opened = F.when(F.col("_at") == 0, body).otherwise(F.concat(F.lit("["), body))
+    array = F.when(F.col("_at") == F.col("_pieces") - 1, opened).otherwise(F.concat(opened, F.lit("}]")))
+    record = T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in fields]))
+    wrapped = F.concat(F.lit('{"rows":'), numbers_as_strings(array), F.lit(',"end":"end"}'))
     found = F.from_json(wrapped, T.StructType([T.StructField("rows", record), T.StructField("end", T.StringType())]))
     fault = F.raise_error(F.concat(F.lit("not a JSON array of records: "), F.col("_file"))).cast(record)
-    rows = F.when(found["end"].isNotNull() & found["rows"].isNotNull(), found["rows"]).otherwise(fault)
-    parsed = texts.select(key, F.posexplode(rows).alias("_pos", "_rec"))
+    complete = F.col("_closed") & found["end"].isNotNull() & ((F.size(found["rows"]) == 1) | (F.col("_pieces") == 1))
+    rows = F.when(complete & found["rows"].isNotNull(), found["rows"]).otherwise(fault)
+    parsed = placed.select(_series_key(key, "_file").alias(key), "_at", F.posexplode(rows).alias("_pos", "_rec"))
     return parsed.select(
-        key, F.col("_pos").cast("bigint").alias(position), *[F.col(f"_rec.{f}").alias(f) for f in fields]
+        key, (F.col("_at") + F.col("_pos")).alias(position), *[F.col(f"_rec.{f}").alias(f) for f in fields]
     )
 
 

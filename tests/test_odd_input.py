@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
@@ -75,6 +76,35 @@ def test_a_truncated_json_file_is_named(spark, tmp_path):
         read_json_array_files(spark, str(tmp_path), ["a"], "symbol").collect()
 
 
+@pytest.mark.parametrize("indent", [None, 2, 4])
+def test_json_arrays_are_split_between_records(spark, tmp_path, indent):
+    # Made-up records whose texts look like the ends of records and arrays.
+    texts = [f"{i} " + ("}, ]" if i % 3 else '\n    },\n    {"a": "\\"') + "é" * (i % 50) for i in range(400)]
+    for symbol, rows in (("A", texts), ("B", texts[:1]), ("C", [])):
+        os.makedirs(tmp_path / f"symbol={symbol}")
+        text = json.dumps([{"a": x, "b": None} for x in rows], indent=indent, ensure_ascii=False)
+        (tmp_path / f"symbol={symbol}" / "x.json").write_text("\ufeff" * (symbol == "A") + text + "\n", encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1009")
+    try:
+        got = read_json_array_files(spark, str(tmp_path), ["a", "b"], "symbol")
+        rows = got.collect()
+        second = got.where("symbol = 'A' and file_pos = 1").select("a").collect()
+        alone = got.where("symbol = 'B'").select("a").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, rows)) == [("A", i, x, None) for i, x in enumerate(texts)] + [("B", 0, texts[0], None)]
+    assert [r.a for r in second] == [texts[1]] and [r.a for r in alone] == [texts[0]]
+
+
+@pytest.mark.parametrize("end", ["", "\n    }", '\n    },', '\n    },\n    {\n        "a": "3"', "\n    }\n] x"])
+def test_an_indented_json_file_that_stops_early_is_named(spark, tmp_path, end):
+    os.makedirs(tmp_path / "symbol=A")
+    (tmp_path / "symbol=A" / "x.json").write_text('[\n    {\n        "a": "1"\n    },\n    {\n        "a": "2"' + end)
+    with pytest.raises(Exception, match="x.json"):
+        read_json_array_files(spark, str(tmp_path), ["a"], "symbol").collect()
+
+
 def test_unreadable_datasets_are_reported(spark, tmp_path):
     (tmp_path / "bad.parquet").write_text("not parquet")
     spark.range(3).write.parquet(str(tmp_path / "good.parquet"))
