@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from dailyseries.sources.pages import numbers_as_strings
 
 BOM = "﻿"
+# Up to this many files, one small row per block of them (128 MB by default) is broadcast.
+BROADCAST_FILES = 100_000
 
 
 def _series_key(key: str, file: str = "_metadata.file_path") -> F.Column:
@@ -66,13 +68,17 @@ def read_json_array_files(
         F.sum("_count").over(whole).alias("_pieces"),
         F.last("_closed").over(whole).alias("_closed"),
     )
+    if len(pieces.inputFiles()) <= BROADCAST_FILES:
+        blocks = F.broadcast(blocks)
     placed = pieces.join(blocks, ["_file", "_block"]).withColumn("_at", F.col("_before") + F.col("_id") - F.col("_first"))
     body = F.regexp_replace("value", f"^{BOM}", "")
     opened = F.when(F.col("_at") == 0, body).otherwise(F.concat(F.lit("["), body))
     array = F.when(F.col("_at") == F.col("_pieces") - 1, opened).otherwise(F.concat(opened, F.lit("}]")))
     record = T.ArrayType(T.StructType([T.StructField(f, T.StringType(), True) for f in fields]))
     wrapped = F.concat(F.lit('{"rows":'), numbers_as_strings(array), F.lit(',"end":"end"}'))
-    found = F.from_json(wrapped, T.StructType([T.StructField("rows", record), T.StructField("end", T.StringType())]))
+    shape = T.StructType([T.StructField("rows", record), T.StructField("end", T.StringType())])
+    # A column of its own, so that the text is parsed once for all its uses.
+    placed, found = placed.withColumn("_found", F.from_json(wrapped, shape)), F.col("_found")
     fault = F.raise_error(F.concat(F.lit("not a JSON array of records: "), F.col("_file"))).cast(record)
     complete = F.col("_closed") & found["end"].isNotNull() & ((F.size(found["rows"]) == 1) | (F.col("_pieces") == 1))
     rows = F.when(complete & found["rows"].isNotNull(), found["rows"]).otherwise(fault)
