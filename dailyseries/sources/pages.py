@@ -15,6 +15,8 @@ that contains it is not valid JSON and is treated as unreadable.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +54,11 @@ def numbers_as_strings(payload: Column) -> Column:
     return F.regexp_replace(strings_unmarked, _MARK, '"')
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse_payload(payload: Column) -> Column:
     """Struct ``{Data: {Data: array<record>}, _corrupt}``; NULL for a NULL payload.
 
@@ -60,12 +67,15 @@ def parse_payload(payload: Column) -> Column:
     """
     # Inside an object, text after the payload is an error instead of being ignored.
     text = F.concat(F.lit('{"page":'), numbers_as_strings(payload), F.lit(',"end":"end"}'))
-    wrapped = F.from_json(text, WRAPPED, PARSE_OPTIONS)
-    broken = wrapped[CORRUPT].isNotNull() | wrapped["page"].isNull() | wrapped["end"].isNull()
-    corrupt = F.when(broken, text)
-    return F.when(payload.isNull(), F.lit(None)).when(
-        ~payload.contains(_MARK), F.struct(wrapped["page"]["Data"].alias("Data"), corrupt.alias(CORRUPT))
-    ).otherwise(F.struct(F.lit(None).cast(PAGE["Data"].dataType).alias("Data"), payload.alias(CORRUPT)))
+
+    def page(text: Column, wrapped: Column) -> Column:
+        broken = wrapped[CORRUPT].isNotNull() | wrapped["page"].isNull() | wrapped["end"].isNull()
+        return F.struct(wrapped["page"]["Data"].alias("Data"), F.when(broken, text).alias(CORRUPT))
+
+    parsed = _once(text, lambda t: _once(F.from_json(t, WRAPPED, PARSE_OPTIONS), lambda w: page(t, w)))
+    return F.when(payload.isNull(), F.lit(None)).when(~payload.contains(_MARK), parsed).otherwise(
+        F.struct(F.lit(None).cast(PAGE["Data"].dataType).alias("Data"), payload.alias(CORRUPT))
+    )
 
 
 def readable(parsed: Column) -> Column:
