@@ -1,8 +1,9 @@
 """Exact nearest vectors by integer inner product.
 
-Vectors are packed into shards and queries into blocks. Every block meets every
-shard in one matrix product, each product keeps its best few per query, and these
-short lists are merged in a tree until one per query is left.
+Vectors are packed into shards and queries into blocks. Every block is sent to every
+shard and compared with it chunk by chunk: after the first chunk only scores that
+reach a query's k-th best so far are looked at. The short lists of the shards are
+merged in a tree until one per query is left.
 """
 
 from __future__ import annotations
@@ -14,9 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailyseries.llm.common import read, written
+from dailyseries.llm.common import read, shuffle_tasks, written
 
-SHARD = 4096  # vectors in a shard, and queries in a block, on average
+SHARD = 1 << 21  # numbers in a shard of vectors, on average
+BLOCK = 1 << 18  # numbers in a block of queries, on average
+ROWS, COLUMNS = 512, 4096  # queries and vectors in one matrix product
 FAN_IN = 16  # lists merged into one at each level of the tree
 LIMIT = 2**63 - 1
 
@@ -27,41 +30,64 @@ def usable(vector: str):
     return F.col(vector).isNotNull() & fine
 
 
+def narrow(rows: np.ndarray) -> np.ndarray:
+    """Whole numbers as 32-bit floats if those hold them all exactly."""
+    return rows.astype(np.float32) if not rows.size or np.abs(rows).max() <= 2**24 else rows
+
+
+def longest(rows: np.ndarray) -> float:
+    """The greatest length of the rows."""
+    return float(np.sqrt(np.square(rows, dtype=float).sum(axis=1).max(initial=0)))
+
+
 def scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Exact integer inner products of whole-number rows; beyond 64 bits the nearest limit."""
-    if not queries.size or not vectors.size:
-        return np.zeros((len(queries), len(vectors)), np.int64)
-    if np.abs(queries).max() * np.abs(vectors).max() * queries.shape[1] < 2**53:
-        return (queries @ vectors.T).astype(np.int64)
+    """Exact inner products of whole-number rows; beyond 64 bits the nearest limit.
+
+    No sum of some of the products exceeds the product of both lengths, so floats that
+    hold all whole numbers up to there give exact results.
+    """
+    bound = longest(queries) * longest(vectors) * 1.001
+    if bound < 2**24:
+        return queries.astype(np.float32, copy=False) @ vectors.astype(np.float32, copy=False).T
+    if bound < 2**53:
+        return queries.astype(float, copy=False) @ vectors.astype(float, copy=False).T
     whole = [[[int(x) for x in row] for row in m] for m in (queries, vectors)]
     exact = [[sum(a * b for a, b in zip(q, v)) for v in whole[1]] for q in whole[0]]
     return np.array([[max(-LIMIT, min(LIMIT, x)) for x in row] for row in exact], np.int64)
 
 
-def best(score: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of each query's k best: higher score first, then smaller id."""
-    low = np.iinfo(np.int64).min
-    score = np.where(ids[None, :] == own[:, None], low, score)
-    n = min(k, score.shape[1])
-    edge = ~np.partition(~score, n - 1, axis=1)[:, n - 1]
-    rows, columns = np.nonzero((score >= edge[:, None]) & (score > low))
-    order = np.lexsort((ids[columns], ~score[rows, columns], rows))
-    rows, columns = rows[order], columns[order]
-    place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    return rows[place < k], columns[place < k]
-
-
-def packed(vectors: DataFrame, name: str) -> DataFrame:
-    """Rows of (``name``_no, ids, values): about SHARD vectors each, numbered from 0."""
-    parts = max(1, -(-vectors.count() // SHARD))
-    number = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int").alias(f"{name}_no")
+def best(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """(query row, id, score) of each query's k best: higher score first, then smaller id."""
+    row, found, score = (np.zeros(0, np.int64) for _ in range(3))
+    edge = np.full(len(queries), -LIMIT)  # each query's k-th best score so far
+    for lo in range(0, len(vectors), COLUMNS):
+        new, name = scores(queries, vectors[lo : lo + COLUMNS]), ids[lo : lo + COLUMNS]
+        least = edge.astype(new.dtype)
+        if not lo and k < new.shape[1]:
+            # One more than k, as the query itself may be among them.
+            least = np.partition(new, new.shape[1] - k - 1, axis=1)[:, new.shape[1] - k - 1]
+        i, j = np.divmod(np.flatnonzero(new >= least[:, None]), new.shape[1])
+        other = name[j] != own[i]
+        i, j = i[other], j[other]
+        if not len(i):
+            continue
+        row, found = np.concatenate([row, i]), np.concatenate([found, name[j]])
+        score = np.concatenate([score, new[i, j].astype(np.int64)])
+        order = np.lexsort((found, -score, row))
+        place = np.arange(len(row)) - np.searchsorted(row[order], row[order])
+        order, place = order[place < k], place[place < k]
+        row, found, score = row[order], found[order], score[order]
+        edge[row[place == k - 1]] = score[place == k - 1]
+    return row, found, score
+
+
+def packed(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
+    """Rows of (no, width, ids, values) with about ``size`` numbers each, and the count of ``no``, from 0."""
+    parts = (vectors.agg(F.sum(F.size("vector") + 1)).first()[0] or 0) // size + 1
+    number = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts)).cast("int").alias("no")
     rows = vectors.groupBy(number, F.size("vector").alias("width")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("r"))
-    return written(
-        rows.select(
-            f"{name}_no", "width", F.col("r.vec_id").alias(f"{name}_ids"), F.flatten("r.vector").alias(f"{name}_values")
-        ),
-        name,
-    )
+    rows = rows.select("no", "width", F.col("r.vec_id").alias("ids"), F.flatten("r.vector").alias("values"))
+    return written(rows, name), parts
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -76,23 +102,30 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     vectors, queries = (
         t.where("vec_id is not null").groupBy("vec_id").agg(F.min("vector").alias("vector")) for t in (vectors, queries)
     )
-    shards, blocks = packed(vectors, "shard"), packed(queries, "block")
-    # Blocks go to the shards by number; neither side is gathered or broadcast whole.
-    count = (shards.agg(F.max("shard_no")).first()[0] or 0) + 1
-    sent = blocks.withColumn("shard_no", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    work = sent.join(shards, ["shard_no", "width"]).drop("block_no")
+    (shards, count), (blocks, n) = packed(vectors, SHARD, "shards"), packed(queries, BLOCK, "blocks")
+    # Few shards are copied, so that several tasks share the blocks of each.
+    copies = min(n, -(-shuffle_tasks(vectors.sparkSession) // count))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    shards = shards.withColumnRenamed("no", "shard_no").select("*", each(copies).alias("copy"), F.lit(False).alias("asks"))
+    blocks = blocks.withColumn("copy", F.col("no") % copies).drop("no")
+    blocks = blocks.select("*", each(count).alias("shard_no"), F.lit(True).alias("asks"))
+    task = (F.col("shard_no") * copies + F.col("copy")).cast("int")
+    work = shards.unionByName(blocks).repartitionById(count * copies, task)
+    # A shard comes before the blocks it is compared with.
+    work = work.sortWithinPartitions("shard_no", "copy", "width", "asks")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at = None
         for batch in batches:
             for row in batch.itertuples():
-                own, ids = np.asarray(row.block_ids), np.asarray(row.shard_ids)
-                q = np.asarray(row.block_values, float).reshape(len(own), row.width)
-                v = np.asarray(row.shard_values, float).reshape(len(ids), row.width)
-                for lo in range(0, len(own), 512):
-                    score = scores(q[lo : lo + 512], v)
-                    i, j = best(score, ids, own[lo : lo + 512], k)
-                    found = {"query_id": own[lo + i], "shard_no": row.shard_no, "vec_id": ids[j], "score": score[i, j]}
-                    yield pd.DataFrame(found)
+                rows = narrow(np.asarray(row.values, float).reshape(len(row.ids), row.width))
+                if not row.asks:
+                    at, ids, vectors = (row.shard_no, row.width), np.asarray(row.ids), rows
+                elif at == (row.shard_no, row.width):
+                    for lo in range(0, len(rows), ROWS):
+                        own = np.asarray(row.ids[lo : lo + ROWS])
+                        i, found, score = best(rows[lo : lo + ROWS], own, vectors, ids, k)
+                        yield pd.DataFrame({"query_id": own[i], "shard_no": row.shard_no, "vec_id": found, "score": score})
 
     lists = work.mapInPandas(run, "query_id long, shard_no int, vec_id long, score long")
     while count > 1:

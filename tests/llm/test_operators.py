@@ -96,6 +96,18 @@ def test_nearest_vectors_match_all_scores(spark):
     assert got == expected
 
 
+def test_the_best_of_many_chunks_are_found_with_short_floats():
+    rng = np.random.default_rng(3)
+    vectors, ids = rng.integers(-9, 9, (3 * topk.COLUMNS + 7, 4)).astype(float), rng.permutation(3 * topk.COLUMNS + 7)
+    whole = (vectors[:20] @ vectors.T).astype(int)
+    assert topk.scores(vectors[:20], vectors).dtype == np.float32
+    expected = []
+    for q in range(20):
+        order = sorted((-s, i) for s, i in zip(whole[q].tolist(), ids.tolist()) if i != ids[q])
+        expected += [(q, i, -s) for s, i in order[:5]]
+    assert list(zip(*topk.best(vectors[:20], ids[:20], vectors, ids, 5))) == expected
+
+
 def test_a_repeated_id_stands_for_one_vector(spark):
     rows = spark.createDataFrame([(0, [2.0]), (0, [1.0])] + [(i, [float(i)]) for i in range(1, 8)], "vec_id long, vector array<double>")
     got = topk.nearest(rows, rows.where("vec_id = 0"), 3).collect()
