@@ -468,12 +468,13 @@ def daily_weather_series(raw: DataFrame) -> DataFrame:
     span = known.groupBy("station").agg(F.min("date").alias("first"), F.max("date").alias("last"))
     days = span.select("station", F.explode(F.sequence("first", "last")).alias("date"))
     days = days.join(known, ["station", "date"], "left")
-    by_day = Window.partitionBy("station").orderBy("date")
-    upto, onward = by_day.rowsBetween(Window.unboundedPreceding, 0), by_day.rowsBetween(0, Window.unboundedFollowing)
+    # Both frames grow with each row; one that shrinks would be read anew for every day.
+    station = Window.partitionBy("station").rowsBetween(Window.unboundedPreceding, 0)
+    upto, onward = station.orderBy("date"), station.orderBy(F.desc("date"))
     filled = []
     for m in ("tavg", "tmin", "tmax"):
         point = F.when(F.col(m).isNotNull(), F.struct("date", F.col(m).alias("value")))
-        a, b = F.last(point, True).over(upto), F.first(point, True).over(onward)
+        a, b = F.last(point, True).over(upto), F.last(point, True).over(onward)
         way, step = F.date_diff(b["date"], a["date"]), F.date_diff(F.col("date"), a["date"])
         filled.append(F.coalesce(m, a["value"] + (b["value"] - a["value"]) * step / way).alias(m))
     return days.select("station", "date", F.coalesce("observed", F.lit(False)).alias("observed"), *filled, "prcp", "wspd")

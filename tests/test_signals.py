@@ -40,6 +40,11 @@ def test_gaps_in_temperature_lie_on_a_line(spark):
         (DAY(2024, 1, 5), True, 14.0, 8.0, 20.0, 0.0, 3.0)]
 
 
+def test_filling_gaps_never_reads_the_rest_of_a_series_anew(spark):
+    plan = weather.daily_weather_series(observations(spark, []))._jdf.queryExecution().toString()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_a_crossing_is_a_change_of_side(spark):
     # The close is level for 200 days, so the means are equal, then rises and falls.
     closes = [10.0] * 200 + [20.0] * 60 + [1.0] * 60
