@@ -45,13 +45,16 @@ PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 # A whole JSON string (possessive, so long strings do not recurse), or a valid number.
 _TOKEN = r'("(?:[^"\\]++|\\.)*+")|(?<![\w.+-])(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?![\w.+-])'
 _MARK = "\u0001"
+# Every number outside strings starts like this; text without a match is left as it is.
+_MAYBE = r"(?:^|[:,\[])\s*-?\d|" + _MARK
 
 
 def numbers_as_strings(payload: Column) -> Column:
     """The payload with every number token outside strings quoted."""
     marked = F.regexp_replace(payload, _TOKEN, f"$1{_MARK}$2{_MARK}")
     strings_unmarked = F.regexp_replace(marked, _MARK + _MARK, "")
-    return F.regexp_replace(strings_unmarked, _MARK, '"')
+    quoted = F.regexp_replace(strings_unmarked, _MARK, '"')
+    return F.when(payload.rlike(_MAYBE), quoted).otherwise(payload)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

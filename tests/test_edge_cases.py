@@ -14,6 +14,7 @@ from dailyseries.plans.cleaning import clean_quotes, rejected_quotes
 from dailyseries.plans.ingest import clean_crawls, crawl_completeness, flatten_pages
 from dailyseries.plans.quotes import weekly_volume, yearly_close_extreme_dates
 from dailyseries.plans.weather import clean_weather, monthly_temperature, weekly_rainfall, yearly_temperature_extreme_dates
+from dailyseries.sources.pages import numbers_as_strings
 from dailyseries.sources.tables import QUOTE_FIELDS, QUOTE_PAGES, QUOTES_RAW, WEATHER_RAW
 
 TS = dt.datetime(2024, 1, 1)
@@ -230,3 +231,11 @@ def test_crawl_cleaning_orders_positions_numerically(spark):
     clean, rejected = clean_crawls(flatten_pages(pages, with_fetched_at=True))
     assert "2020-03-15_9" in [r.id for r in clean.collect()]
     assert [r.record_pos for r in rejected.collect()] == [10]
+
+
+def test_only_text_with_bare_numbers_is_rewritten(spark):
+    texts = {'{"a": 1, "b": [-2.50, "3"]}': '{"a": "1", "b": ["-2.50", "3"]}', "7": '"7"', '{"a":\n 1e5}': '{"a":\n "1e5"}',
+             '{"a": "1,2: 3", "b": null}': '{"a": "1,2: 3", "b": null}', '{"a": "x"}': '{"a": "x"}', None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", numbers_as_strings(F.col("t")).alias("n"))
+    assert {r.t: r.n for r in rows.collect()} == texts
+    assert "CASE WHEN RLIKE" in rows._jdf.queryExecution().analyzed().toString()
