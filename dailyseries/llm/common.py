@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from dailyseries.session import new_work_path
 from dailyseries.sources.tables import table_path
 
+# Makes Spark delete the shuffle files of an action when it ends.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables written here
 
 
@@ -23,10 +25,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Cuts the lineage: later steps see the same rows even if an executor is lost,
-    and values that depend on how rows were split stay fixed.
+    and values that depend on how rows were split stay fixed. Shuffle files behind
+    the table are of no more use and are deleted.
     """
     path = new_work_path(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(CLEAN_SHUFFLES)
+    conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(CLEAN_SHUFFLES, before)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     FOLDERS[table] = path
     return table

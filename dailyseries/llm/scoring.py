@@ -6,29 +6,36 @@ that spells words: the restaurant of the last four bytes shares the dishes of th
 the last three, and so on down to one for all bytes. Gibbs sweeps reseat the customers
 of every restaurant given the others; predictions are averaged over the later sweeps.
 
-Texts, words and byte sequences are handled in parts of bounded size. Each part
-lists what it needs once, the answers are joined to it, and no table of the whole
-vocabulary is held in one place.
+Texts, words and byte sequences are handled in parts of bounded size, and no table of
+the whole vocabulary is held in one place. The words of all texts are dealt once to
+rooms, by the word before, as packed arrays. A room seats its restaurants and returns
+its share of every text's score, so no chance is sent back per word. The followers of
+a very frequent word are spread over several rooms, which exchange their number of
+tables between passes only.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailyseries.llm.common import read, written
+from dailyseries.llm.common import discard, read, written
+from dailyseries.llm.pieces import Numbering
 from dailyseries.llm.toxicity import held_out
 
 END = b"\n"  # stands for the end of a text; no word contains it
 CONTEXT = 4  # bytes that a spelling restaurant looks back
 PAD = b" " * CONTEXT
-TEXT_BYTES = 4_000_000  # text that one task handles
-PART_PAIRS = 500_000  # distinct pairs of words that one task seats, on average
+TEXT_BYTES = 16_000_000  # text that is packed together
+ROOM_WORDS = 1_500_000  # words that one room takes, on average
 PART_WORDS = 400_000  # distinct words that one task spells
 STRENGTH = 1.0
 DISCOUNT = 0.5  # of the spelling restaurants
@@ -40,10 +47,62 @@ def tokens(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split() + [END]
 
 
-def pairs(text: str | None) -> list[tuple[int, bytes]]:
-    """Every word after the 64-bit hash of the one before it; the first follows an end."""
-    words = tokens(text)
-    return [(xxhash.xxh64_intdigest(a) - (1 << 63), b) for a, b in zip([END, *words], words)]
+class Chunk(NamedTuple):
+    """Some texts as numbers: ``ids`` point to ``words``, those of all texts in a row."""
+
+    words: list[bytes]
+    ids: np.ndarray
+    docs: list[int | None]
+    sizes: np.ndarray
+    learn: np.ndarray
+
+
+def chunks(batches: Iterable[pd.DataFrame]) -> Iterator[Chunk]:
+    """Number the words of (doc_id, text, learn) rows, about TEXT_BYTES of text at a time."""
+
+    def chunk() -> Chunk:
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return Chunk(list(index), np.concatenate(ids), docs, sizes, np.array(learned, bool))
+
+    index, ids, docs, learned, size = Numbering(), [], [], [], 0
+    for batch in batches:
+        for doc, text, learn in zip(batch["doc_id"], batch["text"], batch["learn"]):
+            words = tokens(text)
+            ids.append(np.fromiter(map(index.__getitem__, words), np.int64, len(words)))
+            docs.append(None if pd.isna(doc) else int(doc))
+            learned.append(learn)
+            size += len(text or "")
+            if size >= TEXT_BYTES:
+                yield chunk()
+                index, ids, docs, learned, size = Numbering(), [], [], [], 0
+    if ids:
+        yield chunk()
+
+
+def keys(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes, those of Spark's ``xxhash64``."""
+    return np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words)).view(np.int64)
+
+
+def packed(*arrays: np.ndarray) -> bytes:
+    """Arrays of 8-byte numbers, compressed byte by byte: all first bytes, all second ones and so on."""
+    planes = b"".join(a.view(np.uint8).reshape(-1, 8).T.tobytes() for a in map(np.ascontiguousarray, arrays))
+    head = np.array([len(arrays), *map(len, arrays)], np.int64).tobytes()
+    return head + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> list[np.ndarray]:
+    """The arrays that :func:`packed` got, as whole numbers."""
+    count = int(np.frombuffer(data, np.int64, 1)[0])
+    sizes = np.frombuffer(data, np.int64, count, 8)
+    planes = pa.decompress(data[8 * count + 8 :], int(sizes.sum()) * 8, codec="zstd", asbytes=True)
+    cuts = np.cumsum(sizes)[:-1] * 8
+    return [np.ascontiguousarray(a.reshape(8, -1).T).view(np.int64).ravel() for a in np.split(np.frombuffer(planes, np.uint8), cuts)]
+
+
+def gaps(ascending: np.ndarray) -> np.ndarray:
+    """Differences between neighbours; ``cumsum`` undoes it."""
+    return np.diff(ascending, prepend=0)
 
 
 def tables(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -118,8 +177,8 @@ def sequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return key, starts
 
 
-def spellings(words: DataFrame) -> DataFrame:
-    """(part, gram, chance) for all byte sequences that each part of ``words`` needs.
+def spellings(words: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """(part, gram, chance) for all byte sequences that each part of ``words`` needs, and the tables it reads.
 
     ``words`` has part, word and tables, those it has in the restaurant of all words;
     words without tables are spelled but teach nothing.
@@ -151,14 +210,14 @@ def spellings(words: DataFrame) -> DataFrame:
         for byte, n in seat(root, True).groupBy("gram").agg(F.sum("chance")).collect():
             sent[byte] = n
         root = (np.maximum(sent - DISCOUNT, 0) + (STRENGTH + DISCOUNT * (sent > 0).sum()) / 256) / (STRENGTH + sent.sum())
-    return needed.select("part", "gram").join(seat(root, False), "gram")
+    return needed.select("part", "gram").join(seat(root, False), "gram"), [needed, grams]
 
 
-def seat_words(words: DataFrame, discount: float) -> DataFrame:
+def seat_words(words: DataFrame, discount: float) -> tuple[DataFrame, DataFrame]:
     """Reseat the restaurant of all words; adds ``chance``, that of the word anywhere.
 
     ``words`` has part, word, n, guests (its tables after other words) and tables. All
-    words with n = 0 are one event and share its chance.
+    words with n = 0 are one event and share its chance. Also returns the table it reads.
     """
     opened = words.agg(F.sum("tables")).first()[0] or 0
 
@@ -173,43 +232,133 @@ def seat_words(words: DataFrame, discount: float) -> DataFrame:
         return part.assign(tables=drawn[-1], seated=np.mean(drawn, axis=0), spelled=spelled)
 
     schema = "part long, word binary, n long, guests long, tables long, seated double, spelled double"
-    both = words.groupBy("part").cogroup(spellings(words).groupBy("part"))
-    out = written(both.applyInPandas(run, schema), "word-tables")
+    chances, used = spellings(words)
+    out = written(words.groupBy("part").cogroup(chances.groupBy("part")).applyInPandas(run, schema), "word-tables")
+    discard(*used)
     guests, seated, taken = (x or 0 for x in out.agg(
         F.sum("guests"), F.sum("seated"), F.sum(F.when(F.col("n") > 0, F.col("spelled")))
     ).first())
     fresh = STRENGTH + discount * seated
     known = F.col("guests") - discount * F.col("seated") + fresh * F.col("spelled")
     chance = F.when(F.col("n") > 0, known).otherwise(fresh * max(1e-9, 1 - taken)) / (STRENGTH + guests)
-    return out.select("part", "word", "n", "guests", "tables", chance.alias("chance"))
+    return out.select("part", "word", "n", "guests", "tables", chance.alias("chance")), out
+
+
+class Crowded(NamedTuple):
+    """Words so frequent that several rooms share their followers: sorted keys, and per word
+    the number of rooms, its count in training and its tables in the last pass (0: none yet)."""
+
+    keys: np.ndarray
+    rooms: np.ndarray
+    guests: np.ndarray
+    tables: np.ndarray
 
+    def find(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``words`` are crowded, and where they stand here."""
+        at = np.searchsorted(self.keys, words)
+        there = np.nonzero(np.append(self.keys, 0)[at] == words)[0]
+        there = there[at[there] < len(self.keys)]
+        return there, at[there]
 
-def seat_followers(found: DataFrame, words: DataFrame, discount: float) -> DataFrame:
-    """(before, word, total, chance, tables) of all pairs, given the chance of each word anywhere.
 
-    Pairs come counted, so a restaurant has one row per distinct word in it; ``total``
-    is the word's count after any word.
+def deal(texts: DataFrame, rooms: int, crowded: Crowded) -> DataFrame:
+    """(room, part, data): every word of the texts in the room of the word before it.
+
+    A part is a chunk of texts. Its row with a negative room has the doc_ids, which of them
+    are null, and the number of words of each text.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = TaskContext.get().partitionId() << 32
+        for part, (words, ids, docs, sizes, learn) in enumerate(chunks(batches), first):
+            names = keys(words)
+            order = np.argsort(names)
+            rank = np.empty_like(order)
+            rank[order] = np.arange(len(order))
+            names, ids = names[order], rank[ids]
+            before = np.roll(ids, 1)  # every text begins after an end, as the one before it has one
+            share = np.ones(len(names), np.int64)
+            there, at = crowded.find(names)
+            share[there] = crowded.rooms[at]
+            spread = names.view(np.uint64)
+            split = (spread >> np.uint64(20))[ids] % share[before].view(np.uint64)
+            room = ((spread[before] + split * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(8)) % np.uint64(rooms)
+            order = np.argsort((room.view(np.int64) * len(names) + before) * len(names) + ids, kind="stable")
+            room, before, ids = room[order], before[order], ids[order]
+            doc = np.repeat(np.arange(len(docs)), sizes)[order]
+            learned = np.concatenate([[0], np.cumsum(learn[doc])])
+            new = np.nonzero(np.diff(before, prepend=-1) | np.diff(ids, prepend=-1))[0]
+            cuts = np.searchsorted(room, np.arange(rooms + 1, dtype=np.uint64))
+            blank = np.array([d is None for d in docs], np.int64)
+            out = [(-1 - part, part, packed(np.array([d or 0 for d in docs], np.int64), blank, sizes))]
+            for k in np.nonzero(np.diff(cuts))[0]:
+                lo, hi = cuts[k], cuts[k + 1]
+                runs = new[np.searchsorted(new, lo) : np.searchsorted(new, hi)]
+                ends = np.append(runs[1:], hi)
+                used, at = np.unique(np.concatenate([before[runs], ids[runs]]), return_inverse=True)
+                a, b = np.split(at, 2)
+                out.append((k, part, packed(names[used], gaps(a), b, ends - runs, learned[ends] - learned[runs], doc[lo:hi])))
+            yield pd.DataFrame(out, columns=["room", "part", "data"])
+
+    return texts.mapInPandas(run, "room long, part long, data binary")
+
+
+def gather(dealt: DataFrame) -> DataFrame:
+    """Bring the pairs of words of each room together.
+
+    A room has one row with a null part: ``words`` that follow others in it, in how many
+    restaurants each is a customer (``guests``), how many pairs were seen ``once`` and ``twice``,
+    and the pairs as ``data``. Its other rows tell which texts of a part use which pairs.
+    """
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        room = int(rows["room"].iloc[0])
+        if room < 0:
+            return rows.assign(words=None, guests=None, once=0, twice=0)
+        found = [unpacked(data) for data in rows["data"]]
+        before = np.concatenate([names[np.cumsum(a)] for names, a, *_ in found])
+        after = np.concatenate([names[b] for names, _, b, *_ in found])
+        firsts, before = np.unique(before, return_inverse=True)
+        words, after = np.unique(after, return_inverse=True)
+        pairs, at = np.unique(before * len(words) + after, return_inverse=True)
+        n = np.bincount(at, np.concatenate([f[4] for f in found])).astype(np.int64)
+        before, after = np.divmod(pairs, len(words))
+        guests = np.bincount(after, n > 0, len(words)).astype(np.int64)
+        out = [(room, None, words, guests, (n == 1).sum(), (n == 2).sum(), packed(firsts, gaps(before), after, n))]
+        for part, own, f in zip(rows["part"], np.split(at, np.cumsum([len(f[1]) for f in found])[:-1]), found):
+            out.append((room, part, None, None, 0, 0, packed(gaps(own), f[3], f[5])))
+        out = pd.DataFrame(out, columns=["room", "part", "words", "guests", "once", "twice", "data"])
+        return out.astype({"part": "Int64"})
+
+    schema = "room long, part long, words array<long>, guests array<long>, once long, twice long, data binary"
+    return dealt.groupBy("room").applyInPandas(run, schema)
+
+
+def seat_followers(
+    firsts: np.ndarray, before: np.ndarray, n: np.ndarray, base: np.ndarray, discount: float, crowded: Crowded, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Mean chance of each pair's second word after the first, and its tables.
+
+    ``before`` points to ``firsts``, ``n`` counts the pairs in training and ``base`` is the
+    chance of the second word anywhere.
     """
+    rng = np.random.default_rng(seed)
+    guests, seated, chance = np.bincount(before, n, len(firsts)), (n > 0).astype(np.int64), np.zeros(len(n))
+    there, at = crowded.find(firsts)
+    guests[there] = crowded.guests[at]
 
-    def run(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["before", "word"])
-        _, room = np.unique(part["before"].to_numpy(), return_inverse=True)
-        n, base = part["n"].to_numpy(), part["base"].to_numpy()
-        rng = np.random.default_rng(int(part["room"].iloc[0]))
-        guests, seated, chance = np.bincount(room, n), (n > 0).astype(np.int64), np.zeros(len(n))
-        for sweep in range(SWEEPS):
-            fresh = (STRENGTH + discount * np.bincount(room, seated))[room] * base
-            if sweep:
-                seated = tables(n, fresh, discount, rng)
-                fresh = (STRENGTH + discount * np.bincount(room, seated))[room] * base
-            if sweep >= BURN_IN:
-                chance += (n - discount * seated + fresh) / (STRENGTH + guests)[room]
-        out = part[["before", "word", "total"]]
-        return out.assign(chance=chance / (SWEEPS - BURN_IN), tables=seated)
-
-    bases = words.select("word", F.col("n").alias("total"), F.col("chance").alias("base"))
-    schema = "before long, word binary, total long, chance double, tables long"
-    return found.join(bases, "word").groupBy("room").applyInPandas(run, schema)
+    def fresh() -> np.ndarray:
+        opened = np.bincount(before, seated, len(firsts))
+        # Before the first exchange, each room takes the others to be like itself.
+        opened[there] = np.where(crowded.tables[at] > 0, crowded.tables[at], opened[there] * crowded.rooms[at])
+        return (STRENGTH + discount * opened)[before] * base
+
+    for sweep in range(SWEEPS):
+        if sweep:
+            seated = tables(n, fresh(), discount, rng)
+        if sweep >= BURN_IN:
+            chance += (n - discount * seated + fresh()) / (STRENGTH + guests)[before]
+    return chance / (SWEEPS - BURN_IN), seated
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -220,59 +369,110 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     and any other word. A null text counts as empty: it has its end only. If there is
     nothing to learn from, every word is an unknown one and certain.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = -(-size // TEXT_BYTES) + 1
-    texts = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("part"), "doc_id", "text",
-        F.coalesce(training, F.lit(False)).alias("learn"),
-    )
+    texts = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("learn"))
 
-    def count(part: pd.DataFrame) -> pd.DataFrame:
-        seen: Counter = Counter()
-        for text, learn in zip(part["text"], part["learn"]):
-            found = pairs(text)
-            seen.update(found if learn else dict.fromkeys(found, 0))
-        before, word = zip(*seen)
-        return pd.DataFrame({"part": part["part"].iloc[0], "before": before, "word": word, "n": list(seen.values())})
-
-    needed = written(texts.groupBy("part").applyInPandas(count, "part long, before long, word binary, n long"), "text-pairs")
-    found = needed.groupBy("before", "word").agg(F.sum("n").alias("n"))
-    found = written(found, "pairs")
-    once, twice, rows = found.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2), F.count("*")).first()
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for words, ids, _, sizes, learn in chunks(batches):
+            n = np.bincount(ids, np.repeat(learn, sizes), len(words)).astype(np.int64)
+            yield pd.DataFrame({"word": words, "n": n, "seen": np.bincount(ids, minlength=len(words))})
+
+    counts = texts.mapInPandas(count, "word binary, n long, seen long").groupBy("word")
+    counts = written(counts.agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "word-counts")
+    total, distinct, seen, rows = (x or 0 for x in counts.agg(
+        F.sum("n"), F.count_if(F.col("n") > 0), F.sum("seen"), F.count("*")
+    ).first())
+    most = ROOM_WORDS // 4
+    many = counts.where(F.col("seen") > most).select(F.xxhash64("word").alias("key"), "n", "seen").orderBy("key").collect()
+    key, n, times = np.array(many, np.int64).reshape(-1, 3).T
+    crowded = Crowded(key, -(-times // most), n, np.zeros(len(key)))
+
+    dealt = deal(texts, -(-seen // ROOM_WORDS) + 1, crowded)
+    rooms = written(gather(dealt), "rooms")
+    pairs = rooms.where("part IS NULL")  # one row per room
+    once, twice = (x or 0 for x in pairs.agg(F.sum("once"), F.sum("twice")).first())
     after = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    found = found.withColumn("room", F.pmod(F.xxhash64("before"), F.lit(-(-rows // PART_PAIRS) + 1)))
-    words = found.groupBy("word").agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("guests"))
-    words = written(words.withColumn("tables", (F.col("n") > 0).cast("long")), "words")
-    total, distinct, once, twice, rows = words.agg(
-        F.sum("n"), F.sum("tables"), F.count_if(F.col("guests") == 1), F.count_if(F.col("guests") == 2), F.count("*")
-    ).first()
-    total, distinct = total or 0, distinct or 0
+    guests = pairs.select(F.explode(F.arrays_zip("words", "guests")).alias("x")).groupBy(F.col("x.words").alias("key"))
+    guests = guests.agg(F.sum("x.guests").alias("guests"))
+    words = counts.select(
+        F.pmod(F.xxhash64("word"), F.lit(-(-rows // PART_WORDS) + 1)).alias("part"), "word", "n",
+        F.xxhash64("word").alias("key"), (F.col("n") > 0).cast("long").alias("tables"),
+    )
+    columns = ["part", "word", "n", "guests", "tables"]
+    words = written(words.join(guests, "key").select(columns), "words")
+    discard(counts)
+    once, twice = words.agg(F.count_if(F.col("guests") == 1), F.count_if(F.col("guests") == 2)).first()
     anywhere = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
-    words = words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(-(-rows // PART_WORDS) + 1)))
-    words = words.select("part", "word", "n", "guests", "tables")
+
+    def with_chances(rooms: DataFrame, words: DataFrame):
+        """Group rooms with the chances of their words."""
+        chances = words.select(F.xxhash64("word").alias("word"), F.col("n").alias("total"), "chance")
+        wanted = pairs.select(F.col("room").alias("home"), F.explode("words").alias("word")).join(chances, "word")
+        return rooms.select("room", "part", "data").groupBy("room").cogroup(wanted.groupBy("home"))
+
+    def seat(rows: pd.DataFrame, chances: pd.DataFrame) -> tuple[np.ndarray, ...]:
+        chances = chances.sort_values("word")
+        firsts, before, word, n = unpacked(rows["data"][rows["part"].isna()].iloc[0])
+        before = np.cumsum(before)
+        base = chances["chance"].to_numpy()[word]
+        chance, seated = seat_followers(firsts, before, n, base, after, crowded, int(rows["room"].iloc[0]))
+        return firsts, before, word, chance, seated, chances
+
+    def send(rows: pd.DataFrame, chances: pd.DataFrame) -> pd.DataFrame:
+        firsts, before, word, _, seated, chances = seat(rows, chances)
+        there, _ = crowded.find(firsts)
+        opened = np.bincount(before, seated, len(firsts))[there]
+        sent = pd.DataFrame({"key": chances["word"], "guests": np.bincount(word, seated, len(chances)), "opened": 0})
+        sent = pd.concat([sent, pd.DataFrame({"key": firsts[there], "guests": 0, "opened": opened})])
+        return sent.astype("int64")
+
+    def score(rows: pd.DataFrame, chances: pd.DataFrame) -> pd.DataFrame:
+        if rows["room"].iloc[0] < 0:
+            return rows
+        _, _, word, chance, _, chances = seat(rows, chances)
+        n = chances["total"].to_numpy()[word]
+        base, chance = np.log10((n + 1) / (total + distinct + 1)), np.log10(chance)
+        out = rows[rows["part"].notna()]
+
+        def share(data: bytes) -> bytes:
+            own, times, doc = unpacked(data)
+            at = np.repeat(np.cumsum(own), times)
+            size = doc.max() + 1
+            here = np.nonzero(np.bincount(doc))[0]
+            known, low, high = (np.bincount(doc, x[at], size)[here] for x in (n > 0, base, chance))
+            # Seats are drawn at random, so seven digits of a score are enough.
+            return packed(gaps(here), known.astype(np.int64), low, high.astype(np.float32).astype(float))
+
+        return out.assign(data=out["data"].map(share))
+
     # The first pass tells each restaurant how many tables the longer contexts send it.
-    words = seat_words(words, anywhere)
-    sent = seat_followers(found, words, after).groupBy("word").agg(F.sum("tables").alias("guests"))
-    words = words.drop("guests", "chance").join(sent, "word").select("part", "word", "n", "guests", "tables")
-    words = seat_words(written(words, "words"), anywhere)
-    known = written(seat_followers(found, words, after).drop("tables"), "pair-chances")
-    answers = needed.select("part", "before", "word").join(known, ["before", "word"])
-
-    def score(part: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        index = dict(zip(zip(answers["before"], answers["word"]), range(len(answers))))
-        n = answers["total"].to_numpy()
-        chance = np.log10(answers["chance"].to_numpy())
-        base = np.log10((n + 1) / (total + distinct + 1))
-        out = []
-        for doc, text in zip(part["doc_id"], part["text"]):
-            words = pairs(text)
-            at = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
-            out.append((doc, len(words), int((n[at] > 0).sum()), total, base[at].sum(), chance[at].sum()))
-        out = pd.DataFrame(out, columns=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-        return out.astype({"doc_id": "Int64"})
+    first, table = seat_words(words, anywhere)
+    sent = with_chances(pairs, first).applyInPandas(send, "key long, guests long, opened long").groupBy("key")
+    sent = written(sent.agg(F.sum("guests").alias("guests"), F.sum("opened").alias("opened")), "sent-tables")
+    opened = dict(sent.where("opened > 0").select("key", "opened").collect())
+    crowded = crowded._replace(tables=np.array([opened.get(k, 0) for k in crowded.keys.tolist()], np.int64))
+    known = first.drop("guests", "chance").withColumn("key", F.xxhash64("word"))
+    again = written(known.join(sent.select("key", "guests"), "key").select(columns), "words")
+    discard(words, table, sent)
+    second, table = seat_words(again, anywhere)
+    shares = with_chances(rooms, second).applyInPandas(score, "room long, part long, data binary")
+    shares = written(shares, "score-shares")
+    discard(again, table, rooms)
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        docs, blank, sizes = unpacked(rows["data"][rows["room"] < 0].iloc[0])
+        sums = np.zeros((3, len(docs)))
+        for data in rows.sort_values("room")["data"][1:]:
+            doc, known, base, chance = unpacked(data)
+            sums[:, np.cumsum(doc)] += [known, base.view(float), chance.view(float)]
+        docs = pd.array(docs, "Int64")
+        docs[blank > 0] = None
+        return pd.DataFrame({
+            "doc_id": docs, "n_tokens": sizes, "n_known": sums[0].astype(np.int64), "train_tokens": total,
+            "base_score": sums[1], "score": sums[2],
+        })
 
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInPandas(score, schema)
+    return shares.groupBy("part").applyInPandas(add, schema)
 
 
 def score_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

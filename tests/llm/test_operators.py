@@ -7,6 +7,7 @@ import hashlib
 import os
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from dailyseries.llm import archives, mixing, neardup, pieces, scoring, sharding, simhash, tokenfiles, topk, toxicity
+from dailyseries.session import work_dir
 
 DOCS = "doc_id long, text string, source string, lang string, mark string"
 # Texts are made up; among them are null, empty, blank and very long ones, copies and odd characters.
@@ -211,6 +213,29 @@ def test_word_order_counts_in_the_score(spark):
     assert got[20].score > got[21].score + 10
 
 
+def test_followers_of_a_frequent_word_may_fill_several_rooms(spark, monkeypatch):
+    rng = np.random.default_rng(5)  # made-up words, every second one the same
+    texts = [" ".join(f"the w{k}" for k in rng.zipf(1.4, 400) % 5000) for _ in range(200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = Path(work_dir(spark).removeprefix("file:"))
+
+    def scored():
+        return {r.doc_id: r for r in scoring.score_texts(rows, F.col("doc_id") % 7 != 2).collect()}
+
+    def size():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = size()
+    whole = scored()
+    assert size() - before < sum(map(len, texts)) / 4  # its tables are gone
+    monkeypatch.setattr(scoring, "ROOM_WORDS", 20_000)
+    split = scored()
+    assert len(split) == len(texts)
+    for i, row in whole.items():
+        assert split[i][1:4] == row[1:4] and split[i].base_score == pytest.approx(row.base_score)
+        assert split[i].score == pytest.approx(row.score, rel=0.02)
+
+
 @pytest.fixture(scope="module")
 def sources(spark):
     """Three sources, one with most rows, and documents of 1 to 400 words; made up for the test."""
