@@ -36,6 +36,7 @@ TOTAL = 24  # bits of a probability
 PREDICTED = 0.75 * (1 << TOTAL)  # what orders 1 and 2 may take of it
 MAGIC = b"IDMIX\x02\0\0"
 FILE_BYTES = 12 << 20  # text in one file
+ENCODED = 4096  # stretches of text that are encoded together
 WORD, LOW32 = np.uint64(32), np.uint64(0xFFFFFFFF)
 SPLIT = re.compile(r" (?=\S)")
 
@@ -212,7 +213,10 @@ def tokenize(texts: list[str], tokenizer: Tokenizer, end: int) -> tuple[np.ndarr
         first, *rest = [text] if any(token in text for token in added) else SPLIT.split(text)
         docs.append(np.fromiter(map(index.__getitem__, [first.encode("utf-8", "replace"), *rest, None]), np.int32, len(rest) + 2))
     own = [k.decode() if isinstance(k, bytes) else f" {k}" for k in index if k is not None]
-    found = [e.ids for e in tokenizer.encode_batch_fast(own, add_special_tokens=False)]
+    # An encoding takes far more memory than its ids, so few are held at once.
+    found = []
+    for lo in range(0, len(own), ENCODED):
+        found += [e.ids for e in tokenizer.encode_batch_fast(own[lo : lo + ENCODED], add_special_tokens=False)]
     if None in index:
         found.insert(index[None], [end])
     counts = np.fromiter(map(len, found), np.int64, len(found))

@@ -49,6 +49,23 @@ def test_token_files_give_back_the_ids(docs, nothing, tmp_path):
     assert tokenfiles.write_token_files(nothing, folder, file).count() == 0
 
 
+def test_many_distinct_words_are_encoded_a_few_at_a_time():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    calls = []
+
+    class Counting:
+        get_added_tokens_decoder = library.get_added_tokens_decoder
+
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    text = " ".join(f"w{i}" for i in range(10_000))
+    ids, sizes = tokenfiles.tokenize([text, ""], Counting(), 2)
+    assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 2, 2] and sizes.tolist() == [len(ids) - 1, 1]
+    assert max(calls) <= 4096
+
+
 @pytest.mark.parametrize("size", [0, 1, 2047, 2048, 30_000])
 def test_blocks_are_lossless_and_damage_is_noticed(size):
     ids = np.random.default_rng(size).zipf(1.3, size).clip(0, 50_000).astype(np.int32)
