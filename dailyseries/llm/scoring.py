@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dailyseries.llm.common import discard, read, written
-from dailyseries.llm.pieces import Numbering
 from dailyseries.llm.toxicity import held_out
 
 END = b"\n"  # stands for the end of a text; no word contains it
@@ -37,6 +36,7 @@ PAD = b" " * CONTEXT
 TEXT_BYTES = 16_000_000  # text that is packed together
 ROOM_WORDS = 1_500_000  # words that one room takes, on average
 PART_WORDS = 400_000  # distinct words that one task spells
+PLAIN = bytes(32 if bytes([b]).isspace() else b for b in range(256)).lower()  # white space is a space, A-Z in lower case
 STRENGTH = 1.0
 DISCOUNT = 0.5  # of the spelling restaurants
 SWEEPS, BURN_IN = 8, 3
@@ -61,21 +61,27 @@ def chunks(batches: Iterable[pd.DataFrame]) -> Iterator[Chunk]:
     """Number the words of (doc_id, text, learn) rows, about TEXT_BYTES of text at a time."""
 
     def chunk() -> Chunk:
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        return Chunk(list(index), np.concatenate(ids), docs, sizes, np.array(learned, bool))
-
-    index, ids, docs, learned, size = Numbering(), [], [], [], 0
+        data = np.frombuffer((b" " + END + b" ").join([*texts, b""]), np.uint8)
+        inside = data != 32
+        borders = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        starts, ends = borders[::2], borders[1::2]
+        closed = np.flatnonzero(data[starts] == END[0])
+        offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])]
+        found = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
+        return Chunk(found.dictionary.to_numpy(zero_copy_only=False).tolist(), found.indices.to_numpy(), docs, np.diff(closed, prepend=-1), np.array(learned, bool))
+
+    texts, docs, learned, size = [], [], [], 0
     for batch in batches:
         for doc, text, learn in zip(batch["doc_id"], batch["text"], batch["learn"]):
-            words = tokens(text)
-            ids.append(np.fromiter(map(index.__getitem__, words), np.int64, len(words)))
+            texts.append((text or "").encode("utf-8", "replace").translate(PLAIN))
             docs.append(None if pd.isna(doc) else int(doc))
             learned.append(learn)
             size += len(text or "")
             if size >= TEXT_BYTES:
                 yield chunk()
-                index, ids, docs, learned, size = Numbering(), [], [], [], 0
-    if ids:
+                texts, docs, learned, size = [], [], [], 0
+    if texts:
         yield chunk()
 
 
@@ -85,19 +91,31 @@ def keys(words: list[bytes]) -> np.ndarray:
 
 
 def packed(*arrays: np.ndarray) -> bytes:
-    """Arrays of 8-byte numbers, compressed byte by byte: all first bytes, all second ones and so on."""
-    planes = b"".join(a.view(np.uint8).reshape(-1, 8).T.tobytes() for a in map(np.ascontiguousarray, arrays))
-    head = np.array([len(arrays), *map(len, arrays)], np.int64).tobytes()
-    return head + pa.compress(planes, codec="zstd", asbytes=True)
+    """Arrays of numbers, compressed byte by byte: all first bytes, all second ones and so on.
+
+    Whole numbers take as many bytes as the largest of their array needs.
+    """
+    planes, widths = [], []
+    for a in arrays:
+        if len(a) and a.dtype.kind == "i":
+            a = a.astype(np.min_scalar_type(a.max()) if a.min() >= 0 else np.int64)
+        a = np.ascontiguousarray(a)
+        widths.append(a.itemsize)
+        planes.append(a.view(np.uint8).reshape(-1, a.itemsize).T.tobytes())
+    head = np.array([len(arrays), *map(len, arrays), *widths], np.int64).tobytes()
+    return head + pa.compress(b"".join(planes), codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> list[np.ndarray]:
     """The arrays that :func:`packed` got, as whole numbers."""
     count = int(np.frombuffer(data, np.int64, 1)[0])
-    sizes = np.frombuffer(data, np.int64, count, 8)
-    planes = pa.decompress(data[8 * count + 8 :], int(sizes.sum()) * 8, codec="zstd", asbytes=True)
-    cuts = np.cumsum(sizes)[:-1] * 8
-    return [np.ascontiguousarray(a.reshape(8, -1).T).view(np.int64).ravel() for a in np.split(np.frombuffer(planes, np.uint8), cuts)]
+    sizes, widths = np.frombuffer(data, np.int64, 2 * count, 8).reshape(2, count)
+    planes = pa.decompress(data[16 * count + 8 :], int(sizes @ widths), codec="zstd", asbytes=True)
+    parts = np.split(np.frombuffer(planes, np.uint8), np.cumsum(sizes * widths)[:-1])
+    return [
+        np.ascontiguousarray(a.reshape(w, -1).T).view(f"u{w}").ravel().astype(np.int64)
+        for a, w in zip(parts, widths)
+    ]
 
 
 def gaps(ascending: np.ndarray) -> np.ndarray:
@@ -261,6 +279,46 @@ class Crowded(NamedTuple):
         return there, at[there]
 
 
+def deal_parts(batches: Iterable[pd.DataFrame], first: int, rooms: int, crowded: Crowded) -> Iterator[pd.DataFrame]:
+    """(room, part, data) of some texts, one chunk at a time; parts are numbered from ``first``."""
+    for part, (words, ids, docs, sizes, learn) in enumerate(chunks(batches), first):
+        names = keys(words)
+        order = np.argsort(names)
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order))
+        names, ids = names[order], rank[ids]
+        before = np.roll(ids, 1)  # every text begins after an end, as the one before it has one
+        share = np.ones(len(names), np.int64)
+        there, at = crowded.find(names)
+        share[there] = crowded.rooms[at]
+        spread = names.view(np.uint64)
+        room = ((spread >> np.uint64(8)) % np.uint64(rooms)).astype(np.int64)[before]
+        apart = np.nonzero((share > 1)[before])[0]
+        split = (spread >> np.uint64(20))[ids[apart]] % share[before[apart]].view(np.uint64)
+        room[apart] = ((spread[before[apart]] + split * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(8)) % np.uint64(rooms)
+        room = (room * len(names) + before) * len(names) + ids
+        order = np.argsort(room, kind="stable")
+        room = room[order] // len(names) ** 2
+        before, ids = before[order], ids[order]
+        doc = np.repeat(np.arange(len(docs), dtype=np.int32), sizes)[order]
+        del order
+        learned = np.concatenate([[0], np.cumsum(learn[doc], dtype=np.int32)])
+        new = np.nonzero(np.diff(before, prepend=-1) | np.diff(ids, prepend=-1))[0]
+        cuts = np.searchsorted(room, np.arange(rooms + 1))
+        blank = np.array([d is None for d in docs], np.int64)
+        out = [(-1 - part, part, packed(np.array([d or 0 for d in docs], np.int64), blank, sizes))]
+        for k in np.nonzero(np.diff(cuts))[0]:
+            lo, hi = cuts[k], cuts[k + 1]
+            runs = new[np.searchsorted(new, lo) : np.searchsorted(new, hi)]
+            ends = np.append(runs[1:], hi)
+            used = np.sort(np.concatenate([before[runs], ids[runs]]))
+            used = used[np.diff(used, prepend=-1) > 0]
+            rank[used] = np.arange(len(used))
+            a, b = rank[before[runs]], rank[ids[runs]]
+            out.append((k, part, packed(names[used], gaps(a), b, ends - runs, learned[ends] - learned[runs], doc[lo:hi])))
+        yield pd.DataFrame(out, columns=["room", "part", "data"])
+
+
 def deal(texts: DataFrame, rooms: int, crowded: Crowded) -> DataFrame:
     """(room, part, data): every word of the texts in the room of the word before it.
 
@@ -269,36 +327,7 @@ def deal(texts: DataFrame, rooms: int, crowded: Crowded) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = TaskContext.get().partitionId() << 32
-        for part, (words, ids, docs, sizes, learn) in enumerate(chunks(batches), first):
-            names = keys(words)
-            order = np.argsort(names)
-            rank = np.empty_like(order)
-            rank[order] = np.arange(len(order))
-            names, ids = names[order], rank[ids]
-            before = np.roll(ids, 1)  # every text begins after an end, as the one before it has one
-            share = np.ones(len(names), np.int64)
-            there, at = crowded.find(names)
-            share[there] = crowded.rooms[at]
-            spread = names.view(np.uint64)
-            split = (spread >> np.uint64(20))[ids] % share[before].view(np.uint64)
-            room = ((spread[before] + split * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(8)) % np.uint64(rooms)
-            order = np.argsort((room.view(np.int64) * len(names) + before) * len(names) + ids, kind="stable")
-            room, before, ids = room[order], before[order], ids[order]
-            doc = np.repeat(np.arange(len(docs)), sizes)[order]
-            learned = np.concatenate([[0], np.cumsum(learn[doc])])
-            new = np.nonzero(np.diff(before, prepend=-1) | np.diff(ids, prepend=-1))[0]
-            cuts = np.searchsorted(room, np.arange(rooms + 1, dtype=np.uint64))
-            blank = np.array([d is None for d in docs], np.int64)
-            out = [(-1 - part, part, packed(np.array([d or 0 for d in docs], np.int64), blank, sizes))]
-            for k in np.nonzero(np.diff(cuts))[0]:
-                lo, hi = cuts[k], cuts[k + 1]
-                runs = new[np.searchsorted(new, lo) : np.searchsorted(new, hi)]
-                ends = np.append(runs[1:], hi)
-                used, at = np.unique(np.concatenate([before[runs], ids[runs]]), return_inverse=True)
-                a, b = np.split(at, 2)
-                out.append((k, part, packed(names[used], gaps(a), b, ends - runs, learned[ends] - learned[runs], doc[lo:hi])))
-            yield pd.DataFrame(out, columns=["room", "part", "data"])
+        return deal_parts(batches, TaskContext.get().partitionId() << 32, rooms, crowded)
 
     return texts.mapInPandas(run, "room long, part long, data binary")
 
@@ -343,22 +372,33 @@ def seat_followers(
     chance of the second word anywhere.
     """
     rng = np.random.default_rng(seed)
-    guests, seated, chance = np.bincount(before, n, len(firsts)), (n > 0).astype(np.int64), np.zeros(len(n))
+    guests, seated = np.bincount(before, n, len(firsts)), (n > 0).astype(np.int64)
     there, at = crowded.find(firsts)
     guests[there] = crowded.guests[at]
+    # A pair seen once always has one table, so only the others are seated again.
+    more = np.nonzero(n > 1)[0]
+    home, customers, weight = before[more], n[more], base[more]
+    single = np.bincount(before, n == 1, len(firsts))
 
-    def fresh() -> np.ndarray:
-        opened = np.bincount(before, seated, len(firsts))
+    def opened() -> np.ndarray:
+        out = single + np.bincount(home, seated[more], len(firsts))
         # Before the first exchange, each room takes the others to be like itself.
-        opened[there] = np.where(crowded.tables[at] > 0, crowded.tables[at], opened[there] * crowded.rooms[at])
-        return (STRENGTH + discount * opened)[before] * base
+        out[there] = np.where(crowded.tables[at] > 0, crowded.tables[at], out[there] * crowded.rooms[at])
+        return out
 
+    # The chance is linear in the numbers of tables, so their means are enough.
+    mean, all_tables = np.zeros(len(more)), np.zeros(len(firsts))
     for sweep in range(SWEEPS):
         if sweep:
-            seated = tables(n, fresh(), discount, rng)
+            seated[more] = tables(customers, (STRENGTH + discount * opened())[home] * weight, discount, rng)
         if sweep >= BURN_IN:
-            chance += (n - discount * seated + fresh()) / (STRENGTH + guests)[before]
-    return chance / (SWEEPS - BURN_IN), seated
+            mean += seated[more] / (SWEEPS - BURN_IN)
+            all_tables += opened() / (SWEEPS - BURN_IN)
+    taken = (n > 0).astype(float)
+    taken[more] = mean
+    total = STRENGTH + guests
+    chance = (n - discount * taken) / total[before] + ((STRENGTH + discount * all_tables) / total)[before] * base
+    return chance, seated
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:

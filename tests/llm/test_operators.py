@@ -5,11 +5,13 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -230,6 +232,19 @@ def test_word_order_counts_in_the_score(spark):
     assert got[20].score > got[21].score + 10
 
 
+def test_dealing_words_takes_little_memory():
+    rng = np.random.default_rng(0)
+    texts = [" ".join(f"w{i}" for i in rng.zipf(1.3, 2000).clip(0, 50_000)) for _ in range(200)]
+    batch = pd.DataFrame({"doc_id": range(200), "text": texts, "learn": True})
+    none = np.zeros(0, np.int64)
+    tracemalloc.start()
+    dealt = list(scoring.deal_parts([batch], 0, 3, scoring.Crowded(none, none, none, none)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(scoring.unpacked(data)[3].sum() for data in dealt[0]["data"][1:]) == 200 * 2001
+    assert peak < 80 * 200 * 2001
+
+
 def test_followers_of_a_frequent_word_may_fill_several_rooms(spark, monkeypatch):
     rng = np.random.default_rng(5)  # made-up words, every second one the same
     texts = [" ".join(f"the w{k}" for k in rng.zipf(1.4, 400) % 5000) for _ in range(200)]
