@@ -85,6 +85,30 @@ def test_words_of_earlier_files_are_not_encoded_again():
     assert len(encoded) == len(set(encoded))
 
 
+def test_words_go_straight_to_the_model():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = []
+
+    class Recording:
+        get_added_tokens_decoder = library.get_added_tokens_decoder
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    texts = ["It's late,\nthe  cats' \"été\" – Москва, 2x ½x\n\n", "and\n\n\nmore (words).\r\n", "\nThe end <|endoftext|> here", "", " été. "]
+    ids, sizes = tokenfiles.tokenize(texts, Recording(), 2, {}, tokenfiles.word_model(library))
+    expected = [[*library.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+    assert ids.tolist() == sum(expected, []) and sizes.tolist() == list(map(len, expected))
+    assert not {"It", " late", "the", " cats", " Москва", "and", "more", " été"} & set(encoded)
+    assert not any(text.strip(" ").isalpha() for text in encoded)
+
+
+def test_words_of_other_tokenizers_are_encoded_whole():
+    lower = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert tokenfiles.word_model(lower) is None
+
+
 @pytest.mark.parametrize("size", [0, 1, 2047, 2048, 30_000])
 def test_blocks_are_lossless_and_damage_is_noticed(size):
     ids = np.random.default_rng(size).zipf(1.3, size).clip(0, 50_000).astype(np.int32)
